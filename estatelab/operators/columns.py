@@ -117,6 +117,18 @@ def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def approx_level_counts(df: DataFrame, cols: Sequence[str], rsd: float = 0.05) -> DataFrame:
+    """feature, approx_levels: HyperLogLog++ estimate of distinct non-null values.
+
+    Grouping the long form keeps one sketch per column (a wide aggregate
+    would hold every column's registers in one buffer row); partial
+    aggregation sends one sketch per column and task through the shuffle.
+    """
+    long = long_mixed(df, cols)
+    value = F.when(F.col("num").isNotNull() | F.col("str").isNotNull(), F.struct("num", "str"))
+    return long.groupBy("feature").agg(F.approx_count_distinct(value, rsd).cast("long").alias("approx_levels"))
+
+
 def numeric_roles(
     df: DataFrame,
     key: str = "Id",
@@ -141,13 +153,8 @@ def numeric_roles(
         else:
             check.append(c)
     if check:
-        approx = {
-            r["feature"]: r["approx"]
-            for r in per_column(
-                df, check, approx=lambda c: F.approx_count_distinct(nan_to_null(F.col(c).cast("double")))
-            ).collect()
-        }
-        unsure = [c for c in check if approx[c] <= SURELY_MANY_LEVELS]
+        approx = {r["feature"]: r["approx_levels"] for r in approx_level_counts(df, check).collect()}
+        unsure = [c for c in check if approx.get(c, 0) <= SURELY_MANY_LEVELS]
         exact = {}
         if unsure:
             exact = {r["feature"]: r["n_levels"] for r in level_counts(df, unsure).collect()}
