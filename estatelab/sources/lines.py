@@ -65,7 +65,7 @@ def classify_feature_lines(lines: DataFrame, header: str) -> DataFrame:
         status.alias("status"),
         F.when(status == "not_a_number", bad).alias("field"),
         F.when(status == "ok", F.slice(numbers, 1, width - 1)).alias("features"),
-        F.when(status == "ok", F.element_at(numbers, width)).alias("label"),
+        F.when(status == "ok", F.try_element_at(numbers, F.lit(width))).alias("label"),
     )
 
 
@@ -89,7 +89,7 @@ def classify_flower_lines(lines: DataFrame, labels: DataFrame, n_measures: int =
         F.size(fields).alias("_n"),
         numbers.alias("_nums"),
         bad.alias("_bad"),
-        F.element_at(fields, n_measures + 1).alias("_class"),
+        F.try_element_at(fields, F.lit(n_measures + 1)).alias("_class"),
     )
     dictionary = checked_broadcast(labels.select(F.col("label_name").alias("_class"), "label_id"))
     joined = parsed.join(dictionary, "_class", "left")
@@ -105,7 +105,7 @@ def classify_flower_lines(lines: DataFrame, labels: DataFrame, n_measures: int =
         *LINE_COLUMNS,
         status.alias("status"),
         field.cast("int").alias("field"),
-        *[F.when(ok, F.col("_nums")[i]).alias(f"f{i}") for i in range(n_measures)],
+        *[F.when(ok, F.try_element_at(F.col("_nums"), F.lit(i + 1))).alias(f"f{i}") for i in range(n_measures)],
         F.when(ok, F.col("_class")).alias("label_name"),
         F.when(ok, F.col("label_id")).cast("int").alias("label_id"),
     )
