@@ -194,8 +194,25 @@ def check_validation(report: DataFrame) -> None:
         raise PreparationCheckError("prepared table breaks its laws for: " + ", ".join(r["feature"] for r in broken))
 
 
+# saved preparations of this application: (application id, data folder) -> output folder
+_SAVED: dict[tuple[str, str], str] = {}
+
+
+def _saved_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, data_dir.rstrip("/")
+
+
+def saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared table of ``data_dir``, reusing one this application already wrote and validated."""
+    out = _SAVED.get(_saved_key(spark, data_dir))
+    if out is None:
+        return prepare_training_table(spark, data_dir)
+    return spark.read.csv(out + "/table", header=True, schema=_prepared_schema(spark.read.parquet(out + "/columns").first()["names"]))
+
+
 def prepare_training_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit, save and apply the preparation; write the table as CSV; validate; return the written table."""
+    registered = out is None
     out = out or output_dir(spark, "prepared_sales")
     clean = _clean(spark, data_dir).drop(ARRIVAL_COL)
     clean.write.mode("overwrite").parquet(out + "/clean")
@@ -208,12 +225,17 @@ def prepare_training_table(spark: SparkSession, data_dir: str, out: str | None =
     report = validation_report(prepared, clean)
     report.write.mode("overwrite").parquet(out + "/validation")
     check_validation(spark.read.parquet(out + "/validation"))
+    spark.createDataFrame([(table.columns,)], "names array<string>").write.mode("overwrite").parquet(out + "/columns")
+    if registered:
+        _SAVED[_saved_key(spark, data_dir)] = out
+        _MODELS.pop(_saved_key(spark, data_dir), None)
     return prepared
 
 
 def prepare_validation_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    out = out or output_dir(spark, "prepared_sales")
+    """The validation table written (and checked) by the preparation job."""
     prepare_training_table(spark, data_dir, out)
+    out = out or _SAVED[_saved_key(spark, data_dir)]
     return spark.read.parquet(out + "/validation")
 
 
@@ -223,8 +245,8 @@ def _feature_names(prepared: DataFrame) -> list[str]:
 
 def lasso_feature_selection(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """feature, coef, selected of the L1 fit at alpha 0.005; writes the selected table and the counts."""
+    prepared = saved_preparation(spark, data_dir) if out is None else prepare_training_table(spark, data_dir, out)
     out = out or output_dir(spark, "prepared_sales")
-    prepared = prepare_training_table(spark, data_dir, out)
     names = _feature_names(prepared)
     rows = M.vectors_from_columns(prepared.withColumnRenamed(SALE_TARGET, "label"), names)
     lasso = M.LinearRegression(
@@ -239,15 +261,29 @@ def lasso_feature_selection(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.parquet(out + "/lasso")
 
 
+# saved price models of this application, keyed like the preparations
+_MODELS: dict[tuple[str, str], tuple[str, str, list[str]]] = {}
+
+
 def fit_price_model(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[str, str, list[str]]:
-    """Prepare, fit least squares on all prepared sales and save it; return (preparation, model, features)."""
-    out = out or output_dir(spark, "prepared_sales")
-    prepared = prepare_training_table(spark, data_dir, out)
+    """Least squares on all prepared sales, saved; return (preparation path, model path, features).
+
+    Reuses the preparation and model this application already saved for
+    ``data_dir`` when ``out`` is not given.
+    """
+    key = _saved_key(spark, data_dir)
+    if out is None and key in _MODELS:
+        return _MODELS[key]
+    prepared = saved_preparation(spark, data_dir) if out is None else prepare_training_table(spark, data_dir, out)
+    out = out or _SAVED[key]
     names = _feature_names(prepared)
     rows = M.vectors_from_columns(prepared.withColumnRenamed(SALE_TARGET, "label"), names)
     model = M.linear_regression().fit(rows)
     M.save_model(model, out + "/price_model")
-    return out + "/preparation", out + "/price_model", names
+    result = (out + "/preparation", out + "/price_model", names)
+    if key in _SAVED and _SAVED[key] == out:
+        _MODELS[key] = result
+    return result
 
 
 def score_listings(listings: DataFrame, preparation: PipelineModel, model, names: list[str]) -> DataFrame:
@@ -261,8 +297,8 @@ def score_listings(listings: DataFrame, preparation: PipelineModel, model, names
 
 def score_pending_sales(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score the de-duplicated pending listings with the saved preparation and price model."""
-    out = out or output_dir(spark, "prepared_sales")
     prep_path, model_path, names = fit_price_model(spark, data_dir, out)
+    out = out or output_dir(spark, "scored_pending")
     preparation = PipelineModel.load(prep_path)
     model = M.load_model("linear", model_path)
     pending = clean_sales(read_table(spark, data_dir, PENDING)).drop(ARRIVAL_COL)
@@ -272,9 +308,8 @@ def score_pending_sales(spark: SparkSession, data_dir: str, out: str | None = No
 
 def residuals_by_neighborhood(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """neighborhood, n, mean_residual, rmse of the price model on the prepared sales."""
-    out = out or output_dir(spark, "prepared_sales")
     prep_path, model_path, names = fit_price_model(spark, data_dir, out)
-    clean = spark.read.parquet(out + "/clean").withColumn(GROUP_KEY, F.col("Neighborhood"))
+    clean = spark.read.parquet(prep_path.rsplit("/", 1)[0] + "/clean").withColumn(GROUP_KEY, F.col("Neighborhood"))
     prepared = PipelineModel.load(prep_path).transform(clean)
     scored = M.load_model("linear", model_path).transform(M.vectors_from_columns(prepared, names))
     residual = F.col(SALE_TARGET) - F.col("prediction")
