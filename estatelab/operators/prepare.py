@@ -152,8 +152,12 @@ class MedianImputer(Estimator, _Stage):
         self._init(self._input_kwargs, minMissing=2)
 
     def _fit(self, df: DataFrame) -> MedianImputerModel:
-        counts = null_counts(df, self.present(df))
-        chosen = [c for c in self.present(df) if counts[c] >= self.getOrDefault(self.minMissing)]
+        least = self.getOrDefault(self.minMissing)
+        if least <= 0:
+            chosen = self.present(df)
+        else:
+            counts = null_counts(df, self.present(df))
+            chosen = [c for c in self.present(df) if counts[c] >= least]
         medians = {}
         if chosen:
             rows = per_column(df, chosen, med=lambda c: F.median(F.col(c).cast("double"))).collect()

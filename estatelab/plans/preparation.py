@@ -133,15 +133,21 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preparation_pipeline(df: DataFrame) -> Pipeline:
-    """The full preparation for a clean sale table (recorded_at already dropped)."""
+    """The full preparation for a clean sale table (recorded_at already dropped).
+
+    One aggregation counts the nulls of every column; the filling, flagging
+    and imputing stages are then built for the columns those counts pick,
+    so the fit does not count nulls three times.
+    """
     strings = string_columns(df)
     numbers = _numeric_features(df)
     features = [c for c in df.columns if c in set(strings) | set(numbers)]
+    nulls = P.null_counts(df, strings + numbers)
     return Pipeline(
         stages=[
-            P.CategoryFiller(inputCols=strings, minMissing=2, label="Missing"),
-            P.MissingFlagger(inputCols=numbers, minMissing=2, suffix="NaN"),
-            P.MedianImputer(inputCols=numbers, minMissing=1),
+            P.CategoryFillerModel(inputCols=[c for c in strings if nulls[c] >= 2], label="Missing"),
+            P.MissingFlaggerModel(inputCols=[c for c in numbers if nulls[c] >= 2], suffix="NaN"),
+            P.MedianImputer(inputCols=[c for c in numbers if nulls[c] >= 1], minMissing=0),
             P.YearsToAge(inputCols=AGE_COLUMNS, anchorCol=SALE_YEAR),
             P.LogTransformer(inputCols=LOG_COLUMNS),
             P.RareGrouper(inputCols=strings, targetCol=SALE_TARGET, minShare=0.01, label="Rare_var"),
