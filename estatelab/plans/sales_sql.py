@@ -128,3 +128,35 @@ TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
 )
 
 PREVIEW_SALES_SQL = "SELECT DISTINCT ON (Id) * FROM house_sales ORDER BY Id LIMIT 5"
+
+MISSING_PERCENT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, '{role}' AS role, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 4)::DOUBLE AS pct FROM {CLEAN_SALES} "
+    f"HAVING n_missing >= 2"
+    for cols, role in ((SALE_NUMERIC_COLUMNS, "numeric"), (SALE_STRING_COLUMNS, "categorical"))
+    for c in cols
+)
+
+NUMERIC_SKEWNESS_SQL = (
+    "SELECT feature, skew, CASE WHEN skew IS NULL THEN NULL WHEN abs(skew) > 1 THEN 'high' "
+    "WHEN abs(skew) >= 0.5 THEN 'moderate' ELSE 'symmetric' END AS band FROM ("
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, CASE WHEN count({c}) < 3 THEN NULL WHEN min({c}) = max({c}) THEN 0.0 "
+        f"ELSE round_even(skewness({c}::DOUBLE), 2) END AS skew FROM {CLEAN_SALES}"
+        for c in SALE_NUMERIC_COLUMNS
+    )
+    + ")"
+)
+
+TARGET_MEDIAN_BY_MISSINGNESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {c} IS NULL AS is_missing, count(*) AS n, median(SalePrice)::DOUBLE AS median_target "
+    f"FROM {CLEAN_SALES} WHERE (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM {CLEAN_SALES}) >= 2 GROUP BY {c} IS NULL"
+    for c in SALE_NUMERIC_COLUMNS + SALE_STRING_COLUMNS
+)
+
+MISSINGNESS_BY_SALE_YEAR_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, YrSold AS yr_sold, count(*) AS n_sales, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 4)::DOUBLE AS pct FROM {CLEAN_SALES} "
+    f"WHERE (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM {CLEAN_SALES}) > 0 GROUP BY YrSold"
+    for c in SALE_NUMERIC_COLUMNS + SALE_STRING_COLUMNS
+)

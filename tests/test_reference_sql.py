@@ -14,6 +14,10 @@ CASES = [
     (profile.table_shape, sales_sql.TABLE_SHAPE_SQL),
     (profile.preview_sales, sales_sql.PREVIEW_SALES_SQL),
     (profile.missing_counts, sales_sql.MISSING_COUNTS_SQL),
+    (profile.missing_percent, sales_sql.MISSING_PERCENT_SQL),
+    (profile.numeric_skewness, sales_sql.NUMERIC_SKEWNESS_SQL),
+    (profile.target_median_by_missingness, sales_sql.TARGET_MEDIAN_BY_MISSINGNESS_SQL),
+    (feed.missingness_by_sale_year, sales_sql.MISSINGNESS_BY_SALE_YEAR_SQL),
     (profile.column_cardinality, sales_sql.COLUMN_CARDINALITY_SQL),
     (profile.zero_free_columns, sales_sql.ZERO_FREE_COLUMNS_SQL),
     (profile.target_median_by_category, sales_sql.TARGET_MEDIAN_BY_CATEGORY_SQL),
