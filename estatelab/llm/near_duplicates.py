@@ -132,8 +132,8 @@ def neighbours(entries: DataFrame) -> DataFrame:
 
     Entries are sorted across the cluster by band key and order, so a key
     with very many documents spreads over tasks.  Each entry meets the next
-    ``NEIGHBOURS`` entries of its key; where its own component follows, the
-    first entry after that run.
+    ``NEIGHBOURS`` entries of its key; where its own component follows, also
+    the first ones after that run.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,19 +218,19 @@ def near_duplicates(
     )
     groups = classes.select("id", F.col("id").alias("component"))
     entries = band_entries(classes.join(groups, "id"))
-    checked = links = components = None
+    met = likely = links = components = None
     while True:
         pairs = neighbours(entries)
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = cut_lineage(promising(pairs, classes, percent / 100, miss_probability))
-        found = cut_lineage(verified(pairs, docs, id_col, text_col, percent))
-        links = found if links is None else links.union(found)
+        if met is not None:
+            pairs = pairs.join(met, ["a", "b"], "left_anti")
+        pairs = cut_lineage(pairs)
+        new = cut_lineage(promising(pairs, classes, percent / 100, miss_probability))
+        found = cut_lineage(verified(new, docs, id_col, text_col, percent))
         if components is not None and found.isEmpty():
             break
-        checked = pairs if checked is None else checked.union(pairs)
+        met, likely, links = (x if old is None else old.union(x) for old, x in ((met, pairs), (likely, new), (links, found)))
         components = connected_components(links)
-        near = checked.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        near = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         groups = near.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
         entries = band_entries(classes.join(groups, "id"))
     reached = classes.select("content", "id").join(components, "id", "left")
