@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 # A finite decimal: optional sign, digits with an optional fraction or a
 # fraction alone, optional exponent.  NA, NaN, Infinity and other text are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_blanks(col: Column) -> Column:
     """Remove leading and trailing spaces and tabs (nothing else)."""
-    return F.regexp_replace(col, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(col, F.lit(" \t"))
 
 
 def field_value(col: Column) -> Column:

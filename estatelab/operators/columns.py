@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from estatelab.functions.numbers import nan_to_null
 
@@ -87,14 +87,15 @@ def long_values(
 def long_mixed(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """Unpivot columns of any type to (ids..., feature, num, str).
 
-    Numbers land in ``num`` (as double, NaN as null) and strings in ``str``;
-    the other slot is null.  A null value has both slots null.
+    Fractional numbers land in ``num`` (as double, NaN as null), whole numbers
+    and strings in ``str``, where large keys keep every digit; the other slot
+    is null.  A null value has both slots null.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     values = []
     for c in cols:
-        if isinstance(types[c], StringType):
-            v = F.struct(F.lit(None).cast("double").alias("num"), F.col(c).alias("str"))
+        if isinstance(types[c], (StringType, IntegralType)):
+            v = F.struct(F.lit(None).cast("double").alias("num"), F.col(c).cast("string").alias("str"))
         else:
             v = F.struct(nan_to_null(F.col(c).cast("double")).alias("num"), F.lit(None).cast("string").alias("str"))
         values.append(v.alias(c))

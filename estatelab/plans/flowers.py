@@ -9,7 +9,7 @@ from estatelab.functions.hashing import weighted_side
 from estatelab.operators import metrics
 from estatelab.operators import models as M
 from estatelab.plans.lines import classified_flower_lines, parsed_flower_rows
-from estatelab.session import output_dir
+from estatelab.session import new_output_dir
 
 MEASURES = ("f0", "f1", "f2", "f3")
 SPLIT_SEED = 11
@@ -17,7 +17,7 @@ SPLIT_SEED = 11
 
 def _examples(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parsed measurement lines with label, side and feature vector, written once and read back."""
-    out = out or output_dir(spark, "flower_examples")
+    out = out or new_output_dir(spark, "flower_examples")
     rows = parsed_flower_rows(classified_flower_lines(spark, data_dir))
     rows = rows.select("line_id", *MEASURES, F.col("label_id").cast("double").alias("label"), "label_id")
     rows = rows.withColumn("side", weighted_side(F.col("line_id"), SPLIT_SEED))
@@ -36,7 +36,7 @@ def fit_multiclass_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_classification(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """n_train, n_test, accuracy of the multinomial model; saves, reloads and checks it."""
-    out = out or output_dir(spark, "flower_model")
+    out = out or new_output_dir(spark, "flower_model")
     rows = _examples(spark, data_dir, out + "/examples")
     metrics.column_stats(rows, MEASURES).write.mode("overwrite").parquet(out + "/measure_stats")
     metrics.correlation(rows, MEASURES).write.mode("overwrite").parquet(out + "/measure_correlation")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelab.session import output_dir
+from estatelab.session import new_output_dir
 from estatelab.sources import lines as L
 from estatelab.sources.tables import CLASS_LABELS, FEATURE_LINES, FLOWER_LINES, read_table
 
@@ -33,15 +33,15 @@ def parse_feature_lines(spark: SparkSession, data_dir: str, strict: bool = False
     return parsed_feature_rows(classified)
 
 
-def feature_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    classified, _ = classified_feature_lines(spark, data_dir)
-    return L.rejects(classified)
+def feature_line_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The rejected lines with their reason, as written beside the parsed rows."""
+    return write_parsed_feature_lines(spark, data_dir, out)[1]
 
 
 def write_parsed_feature_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse once, write parsed rows and rejected lines side by side; return both as written."""
     classified, _ = classified_feature_lines(spark, data_dir)
-    out = out or output_dir(spark, "feature_lines_parsed")
+    out = out or new_output_dir(spark, "feature_lines_parsed")
     classified.write.mode("overwrite").partitionBy("status").parquet(out + "/classified")
     written = spark.read.parquet(out + "/classified")
     return parsed_feature_rows(written), L.rejects(written)

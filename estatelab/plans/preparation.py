@@ -20,7 +20,7 @@ from estatelab.operators import prepare as P
 from estatelab.operators.columns import numeric_columns, per_column, string_columns
 from estatelab.operators.split import exact_test_split as exact_split
 from estatelab.operators.split import weighted_split as hash_split
-from estatelab.session import output_dir
+from estatelab.session import new_output_dir
 from estatelab.sources.tables import (
     ARRIVAL_COL,
     PENDING,
@@ -147,9 +147,12 @@ def preparation_pipeline(df: DataFrame) -> Pipeline:
         stages=[
             P.CategoryFillerModel(inputCols=[c for c in strings if nulls[c] >= 2], label="Missing"),
             P.MissingFlaggerModel(inputCols=[c for c in numbers if nulls[c] >= 2], suffix="NaN"),
-            P.MedianImputer(inputCols=[c for c in numbers if nulls[c] >= 1], minMissing=0),
+            # medians of all numbers, since later listings may lack what every sale has
+            P.MedianImputer(inputCols=numbers, minMissing=0),
             P.YearsToAge(inputCols=AGE_COLUMNS, anchorCol=SALE_YEAR),
             P.LogTransformer(inputCols=LOG_COLUMNS),
+            # a size of 0 has no logarithm
+            P.MedianImputer(inputCols=[c for c in LOG_COLUMNS if c != SALE_TARGET], minMissing=0),
             P.RareGrouper(inputCols=strings, targetCol=SALE_TARGET, minShare=0.01, label="Rare_var"),
             P.RankEncoder(inputCols=strings, targetCol=SALE_TARGET, digits=10, rareLabel="Rare_var"),
             P.RangeScaler(excludeCols=[SALE_KEY, SALE_TARGET]),
@@ -200,12 +203,17 @@ def check_validation(report: DataFrame) -> None:
         raise PreparationCheckError("prepared table breaks its laws for: " + ", ".join(r["feature"] for r in broken))
 
 
-# saved preparations of this application: (application id, data folder) -> output folder
-_SAVED: dict[tuple[str, str], str] = {}
+# saved preparations of this application: (application id, data folder, state of its sale files) -> output folder
+_SAVED: dict[tuple[str, str, int], str] = {}
 
 
-def _saved_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, data_dir.rstrip("/")
+def _saved_key(spark: SparkSession, data_dir: str) -> tuple[str, str, int]:
+    """Identifies the sales of a data folder; replaced or added files give another key, and so a new fit."""
+    files = read_table(spark, data_dir, SALES).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    )
+    state = files.distinct().agg(F.bit_xor("file")).first()[0]
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), state
 
 
 def saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +227,7 @@ def saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_training_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit, save and apply the preparation; write the table as CSV; validate; return the written table."""
     registered = out is None
-    out = out or output_dir(spark, "prepared_sales")
+    out = out or new_output_dir(spark, "prepared_sales")
     clean = _clean(spark, data_dir).drop(ARRIVAL_COL)
     clean.write.mode("overwrite").parquet(out + "/clean")
     clean = spark.read.parquet(out + "/clean")
@@ -252,7 +260,7 @@ def _feature_names(prepared: DataFrame) -> list[str]:
 def lasso_feature_selection(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """feature, coef, selected of the L1 fit at alpha 0.005; writes the selected table and the counts."""
     prepared = saved_preparation(spark, data_dir) if out is None else prepare_training_table(spark, data_dir, out)
-    out = out or output_dir(spark, "prepared_sales")
+    out = out or new_output_dir(spark, "selected_features")
     names = _feature_names(prepared)
     rows = M.vectors_from_columns(prepared.withColumnRenamed(SALE_TARGET, "label"), names)
     lasso = M.LinearRegression(
@@ -268,7 +276,7 @@ def lasso_feature_selection(spark: SparkSession, data_dir: str, out: str | None
 
 
 # saved price models of this application, keyed like the preparations
-_MODELS: dict[tuple[str, str], tuple[str, str, list[str]]] = {}
+_MODELS: dict[tuple[str, str, int], tuple[str, str, list[str]]] = {}
 
 
 def fit_price_model(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[str, str, list[str]]:
@@ -295,7 +303,7 @@ def fit_price_model(spark: SparkSession, data_dir: str, out: str | None = None)
 def score_listings(listings: DataFrame, preparation: PipelineModel, model, names: list[str]) -> DataFrame:
     """Id, predicted_log_price, predicted_price for listings (batch or stream)."""
     prepared = preparation.transform(listings)
-    scored = model.transform(M.vectors_from_columns(prepared, names, handle_invalid="keep"))
+    scored = model.transform(M.vectors_from_columns(prepared, names, handle_invalid="error"))
     return scored.select(
         SALE_KEY, F.col("prediction").alias("predicted_log_price"), F.exp("prediction").alias("predicted_price")
     )
@@ -304,7 +312,7 @@ def score_listings(listings: DataFrame, preparation: PipelineModel, model, names
 def score_pending_sales(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score the de-duplicated pending listings with the saved preparation and price model."""
     prep_path, model_path, names = fit_price_model(spark, data_dir, out)
-    out = out or output_dir(spark, "scored_pending")
+    out = out or new_output_dir(spark, "scored_pending")
     preparation = PipelineModel.load(prep_path)
     model = M.load_model("linear", model_path)
     pending = clean_sales(read_table(spark, data_dir, PENDING)).drop(ARRIVAL_COL)

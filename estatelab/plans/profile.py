@@ -18,7 +18,7 @@ from estatelab.operators.columns import (
     string_columns,
     temporal_columns,
 )
-from estatelab.session import output_dir
+from estatelab.session import new_output_dir
 from estatelab.sources.tables import (
     ARRIVAL_COL,
     CLASS_LABELS,
@@ -55,7 +55,7 @@ def _profiled(df: DataFrame) -> list[str]:
 def load_sales_clean(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the sale records with NaN as null and one row per sale; return the written table."""
     _, clean = _sales(spark, data_dir)
-    out = out or output_dir(spark, "sales_clean")
+    out = out or new_output_dir(spark, "sales_clean")
     clean.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -104,7 +104,7 @@ def house_profile_report(spark: SparkSession, data_dir: str, out: str | None = N
     """Profile every column and write the profile table; return the written table."""
     raw, clean = _sales(spark, data_dir, _profiled)
     report = profile.profile_report(raw, clean, _profiled(raw), SALE_KEY)
-    out = out or output_dir(spark, "house_profile")
+    out = out or new_output_dir(spark, "house_profile")
     report.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

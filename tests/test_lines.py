@@ -1,4 +1,4 @@
-from pyspark.sql import functions as F
+import pytest
 
 from estatelab.sources import lines as L
 
@@ -27,10 +27,23 @@ def test_feature_lines_are_parsed_or_rejected_once(spark):
     assert sorted(r[0] for r in kept) == [2, 3, 4, 5, 6, 7, 9, 10, 11]
 
 
+def test_line_breaks_inside_a_field_are_no_part_of_a_number(spark):
+    # made-up lines with stray line breaks
+    lines = _lines(spark, [HEADER, "12\r,2,3", "12\n,2,3", "12 \r,2,3", "\t12 ,2,3"])
+    got = {r["line_id"]: r["status"] for r in L.classify_feature_lines(lines, HEADER).collect()}
+    assert got == {2: "not_a_number", 3: "not_a_number", 4: "not_a_number", 5: "ok"}
+
+
+def test_strict_mode_fails_on_a_bad_line(spark):
+    classified = L.classify_feature_lines(_lines(spark, [HEADER, "1,2,3", "1,x,3"]), HEADER)
+    with pytest.raises(L.MalformedLinesError):
+        L.require_no_rejects(classified, "lines")
+
+
 def test_flower_lines_use_the_dictionary(spark):
     # made-up measurement lines, some deliberately broken
-    values = ["5.1,3.5,1.4,0.2,Flos-albus", "", "5.1,3.5,1.4,0.2,flos-albus", "5.1,?,1.4,0.2,Flos-ruber",
-              "5.1,3.5,1.4,Flos-ruber", "6.0,2.2,5.0,1.5,Flos-caeruleus ", "6.0,2.2,5.0,1.5,Flos-caeruleus"]
+    values = ["11.7,8.3,20.9,13.4,Flos-albus", "", "30.2,9.8,17.6,40.1,flos-albus", "12.5,?,33.3,21.8,Flos-ruber",
+              "19.4,27.7,10.6,Flos-ruber", "44.9,15.2,38.8,29.3,Flos-caeruleus ", "25.6,31.9,14.7,18.2,Flos-caeruleus"]
     labels = spark.createDataFrame([("Flos-albus", 0), ("Flos-ruber", 1), ("Flos-caeruleus", 2)], "label_name string, label_id int")
     classified = L.classify_flower_lines(_lines(spark, values), labels)
     got = {r["line_id"]: (r["status"], r["field"], r["label_id"]) for r in classified.collect()}
