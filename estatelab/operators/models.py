@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -124,15 +124,27 @@ class ReloadMismatchError(AssertionError):
     """A reloaded model predicted differently from the model that was saved."""
 
 
-def check_reload(fitted: Model, reloaded: Model, rows: DataFrame, key: str) -> None:
-    """Fail unless both models give identical predictions for every row of ``rows``."""
-    a = fitted.transform(rows).select(key, F.col(PREDICTION).alias("_a"))
-    b = reloaded.transform(rows).select(key, F.col(PREDICTION).alias("_b"))
-    bad = a.join(b, key).where(~F.col("_a").eqNullSafe(F.col("_b"))).limit(1).count()
-    if bad:
+def check_reload(fitted: Model, reloaded: Model, rows: DataFrame) -> None:
+    """Fail unless both models give identical predictions for every row of ``rows``.
+
+    Both score the same rows side by side, so no join is needed.
+    """
+    outputs = [p for p in ("predictionCol", "rawPredictionCol", "probabilityCol") if reloaded.hasParam(p)]
+    names = {reloaded.getParam(p): f"_reloaded_{p}" for p in outputs}
+    both = reloaded.transform(fitted.transform(rows), names)
+    if not both.where(~F.col(PREDICTION).eqNullSafe(F.col("_reloaded_predictionCol"))).isEmpty():
         raise ReloadMismatchError("reloaded model predictions differ from the fitted model's")
 
 
+def run_model(estimator: Estimator, train: DataFrame, test: DataFrame, path: str) -> DataFrame:
+    """Fit any learner on ``train``, save it to ``path``, reload it, check it, and score ``test`` with it."""
+    fitted = estimator.fit(train)
+    save_model(fitted, path)
+    reloaded = type(fitted).load(path)
+    check_reload(fitted, reloaded, test)
+    return reloaded.transform(test)
+
+
 def gram_statistics(df: DataFrame, n_features: int, features: str = "features", label: str = LABEL) -> tuple[int, np.ndarray, np.ndarray]:
     """n, X'X / n and X'y / n of an array<double> feature column, in one aggregation."""
     x = [F.col(features)[i] for i in range(n_features)]

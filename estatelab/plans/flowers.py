@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelab.functions.hashing import weighted_side
@@ -10,6 +10,7 @@ from estatelab.operators import metrics
 from estatelab.operators import models as M
 from estatelab.plans.lines import classified_flower_lines, parsed_flower_rows
 from estatelab.session import new_output_dir
+from estatelab.sources.tables import CLASS_LABELS, read_table
 
 MEASURES = ("f0", "f1", "f2", "f3")
 SPLIT_SEED = 11
@@ -44,7 +45,7 @@ def flower_classification(spark: SparkSession, data_dir: str, out: str | None =
     test = rows.where(F.col("side") == "test")
     model = M.multiclass_logistic().fit(train)
     path = M.save_model(model, out + "/model")
-    M.check_reload(model, M.load_model("multiclass", path), test, "line_id")
+    M.check_reload(model, M.load_model("multiclass", path), test)
     scored = model.transform(rows)
     hit = (F.col("prediction") == F.col("label")).cast("long")
     summary = scored.agg(
@@ -68,3 +69,18 @@ def multiclass_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = parsed_flower_rows(classified_flower_lines(spark, data_dir))
     rule = F.when(F.col("f2") < 2.5, 0).when(F.col("f2") < 4.8, 1).otherwise(2)
     return metrics.accuracy(rows.withColumn("prediction", rule), "prediction", "label_id")
+
+
+def flower_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """true_label, predicted_label, n, n_true, share for every ordered pair of classes on the test side."""
+    labels = read_table(spark, data_dir, CLASS_LABELS)
+    # the class dictionary is fixed and tiny, so one window may hold it
+    every = labels.withColumn("_all", F.collect_list(F.struct("label_id", "label_name")).over(Window.partitionBy()))
+    pairs = every.select("label_id", F.col("label_name").alias("true_label"), F.explode("_all").alias("p")).select(
+        "label_id", "true_label", F.col("p.label_id").alias("prediction"), F.col("p.label_name").alias("predicted_label")
+    )
+    counts = fit_multiclass_logistic(spark, data_dir).groupBy("label_id", "prediction").agg(F.count("*").alias("n"))
+    filled = pairs.join(counts, ["label_id", "prediction"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    return filled.withColumn("n_true", F.sum("n").over(Window.partitionBy("label_id"))).select(
+        "true_label", "predicted_label", "n", "n_true", F.try_divide("n", "n_true").alias("share")
+    )

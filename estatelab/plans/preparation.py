@@ -257,18 +257,27 @@ def _feature_names(prepared: DataFrame) -> list[str]:
     return [c for c in prepared.columns if c not in (SALE_KEY, SALE_TARGET, GROUP_KEY)]
 
 
+def fit_lasso(prepared: DataFrame, alpha: float = LASSO_ALPHA):
+    """L1 fit of the logged price on all features of a prepared table."""
+    rows = M.vectors_from_columns(prepared.withColumnRenamed(SALE_TARGET, "label"), _feature_names(prepared))
+    return M.LinearRegression(
+        featuresCol=M.FEATURES, labelCol="label", fitIntercept=True, standardization=False,
+        elasticNetParam=1.0, regParam=alpha, maxIter=1000, tol=1e-12,
+    ).fit(rows)
+
+
+def lasso_coefficients(prepared: DataFrame, alpha: float = LASSO_ALPHA) -> list[tuple[str, float, bool]]:
+    """(feature, coefficient, kept) of the L1 fit."""
+    found = zip(_feature_names(prepared), fit_lasso(prepared, alpha).coefficients)
+    return [(n, float(c), abs(float(c)) >= KEEP_THRESHOLD) for n, c in found]
+
+
 def lasso_feature_selection(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """feature, coef, selected of the L1 fit at alpha 0.005; writes the selected table and the counts."""
     prepared = saved_preparation(spark, data_dir) if out is None else prepare_training_table(spark, data_dir, out)
     out = out or new_output_dir(spark, "selected_features")
-    names = _feature_names(prepared)
-    rows = M.vectors_from_columns(prepared.withColumnRenamed(SALE_TARGET, "label"), names)
-    lasso = M.LinearRegression(
-        featuresCol=M.FEATURES, labelCol="label", fitIntercept=True, standardization=False,
-        elasticNetParam=1.0, regParam=LASSO_ALPHA, maxIter=1000, tol=1e-12,
-    ).fit(rows)
-    coefs = [(n, float(c), abs(float(c)) >= KEEP_THRESHOLD) for n, c in zip(names, lasso.coefficients)]
-    kept = [n for n, _, keep in coefs if keep]
+    coefs = lasso_coefficients(prepared)
+    names, kept = [n for n, _, _ in coefs], [n for n, _, keep in coefs if keep]
     prepared.select(SALE_KEY, SALE_TARGET, *kept).write.mode("overwrite").parquet(out + "/selected")
     spark.createDataFrame([(len(names), len(kept))], "n_features long, n_selected long").write.mode("overwrite").parquet(out + "/selection_counts")
     spark.createDataFrame(coefs, "feature string, coef double, selected boolean").write.mode("overwrite").parquet(out + "/lasso")

@@ -23,6 +23,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Line table of the files at ``path`` (a file or a folder); lines end at LF, CR or CRLF.
+
+    ``source_file`` is the folder key of that name where files are stored by
+    one, else the file's name.  ``line_id`` grows along each file; files are
+    read in parts, so ``line_no`` is not known and null.
+    """
+    lines = spark.read.text(path)
+    name = F.col("source_file").cast("string") if "source_file" in lines.columns else F.col("_metadata.file_name")
+    # parts of a file by their place in it, then lines by their place in the part
+    place = F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("line"))
+    return lines.select(place.alias("line_id"), name.alias("source_file"), F.lit(None).cast("int").alias("line_no"), "value")
+
+
 def header_row(lines: DataFrame, order_col: str = "line_id") -> DataFrame:
     """One row: the value of the first line (smallest ``order_col``) as ``header``."""
     return lines.agg(F.min_by("value", order_col).alias("header"))
@@ -44,14 +58,16 @@ def first_line(lines: DataFrame, order_col: str = "line_id") -> str | None:
     return header_row(lines, order_col).first()["header"]
 
 
-def classify_feature_lines(lines: DataFrame, header: str) -> DataFrame:
+def classify_feature_lines(lines: DataFrame, header: str | Column) -> DataFrame:
     """Header copies removed; adds status ('ok', 'field_count', 'not_a_number'), field, features, label.
 
     The record width is the header's comma-separated field count; one
-    trailing carriage return is removed before splitting.  ``features`` holds
+    trailing carriage return is removed before splitting.  ``header`` may be a
+    column, where lines come from files with headers of their own.  ``features`` holds
     all fields but the last as doubles and ``label`` the last one.
     """
-    width = len(header.split(","))
+    header = header if isinstance(header, Column) else F.lit(header)
+    width = F.size(F.split(header, ",", -1))
     fields = F.split(F.regexp_replace(F.col("value"), "\r\\z", ""), ",", -1)
     numbers = F.transform(fields, field_value)
     bad = _first_null_position(numbers)
@@ -60,12 +76,12 @@ def classify_feature_lines(lines: DataFrame, header: str) -> DataFrame:
         .when(bad > 0, F.lit("not_a_number"))
         .otherwise(F.lit("ok"))
     )
-    return lines.where(F.col("value") != F.lit(header)).select(
+    return lines.where(F.col("value") != header).select(
         *LINE_COLUMNS,
         status.alias("status"),
         F.when(status == "not_a_number", bad).alias("field"),
         F.when(status == "ok", F.slice(numbers, 1, width - 1)).alias("features"),
-        F.when(status == "ok", F.try_element_at(numbers, F.lit(width))).alias("label"),
+        F.when(status == "ok", F.try_element_at(numbers, width)).alias("label"),
     )
 
 

@@ -85,4 +85,4 @@ def test_saved_model_predicts_the_same(spark, scratch):
     for kind in M.MODEL_KINDS:
         fitted = M.regressor(kind).fit(rows)
         path = M.save_model(fitted, f"{scratch}/{kind}")
-        M.check_reload(fitted, M.load_model(kind, path), rows, "line_id")
+        M.check_reload(fitted, M.load_model(kind, path), rows)
