@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from estatelab.functions.stats import SQRT_TWO_PI
 from estatelab.operators.columns import long_values
+from estatelab.operators.quantiles import exact_quantiles
 
 # exp(-z^2/2) is exactly 0.0 in double precision once z exceeds about 38.6,
 # so kernel terms farther than this many bandwidths add nothing and are skipped.
@@ -76,12 +77,7 @@ def auto_bin_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     one bin over v - 0.5 to v + 0.5.  Quartiles are exact.
     """
     long = _long(df, cols)
-    stats = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("value").alias("vmin"),
-        F.max("value").alias("vmax"),
-        F.percentile("value", [0.25, 0.75]).alias("q"),
-    )
+    stats = exact_quantiles(long, [0.25, 0.75])
     n = F.col("n").cast("double")
     r = F.col("vmax") - F.col("vmin")
     sturges = r / (F.log2(n) + 1)
@@ -152,9 +148,9 @@ def log_box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     at the most extreme log value within 1.5 IQR of the box, never inside it.
     """
     long = _long(df, cols).withColumn("value", F.log(F.col("value")))
-    quart = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("value", [0.25, 0.5, 0.75]).alias("q")
-    ).select("feature", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    quart = exact_quantiles(long, [0.25, 0.5, 0.75]).select(
+        "feature", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
+    )
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
         "feature", "n", "q1", "median", "q3",

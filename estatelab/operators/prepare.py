@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from estatelab.operators.columns import per_column
+from estatelab.operators.columns import long_values, per_column
+from estatelab.operators.quantiles import exact_quantiles
 from estatelab.operators.targets import level_target_stats
 
 
@@ -160,8 +161,8 @@ class MedianImputer(Estimator, _Stage):
             chosen = [c for c in self.present(df) if counts[c] >= least]
         medians = {}
         if chosen:
-            rows = per_column(df, chosen, med=lambda c: F.median(F.col(c).cast("double"))).collect()
-            medians = {r["feature"]: r["med"] for r in rows}
+            found = {r["feature"]: r["q"][0] for r in exact_quantiles(long_values(df, chosen), [0.5]).collect()}
+            medians = {c: found.get(c) for c in chosen}
         return MedianImputerModel(inputCols=chosen, medians=medians)
 
 

@@ -69,9 +69,9 @@ def level_target_stats(df: DataFrame, cols: Sequence[str], target: str) -> DataF
 def category_share(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     """feature, value, n, share: rows with the level and a target, over all rows."""
     stats = level_target_stats(df, cols, target)
-    total = F.sum("n_rows").over(Window.partitionBy("feature"))
+    totals = stats.groupBy("feature").agg(F.sum("n_rows").alias("_total"))
     return (
-        stats.withColumn("_total", total)
+        stats.join(F.broadcast(totals), "feature")
         .where(F.col("value").isNotNull())
         .select("feature", "value", F.col("n_target").alias("n"), (F.col("n_target") / F.col("_total")).alias("share"))
     )
