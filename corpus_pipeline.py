@@ -16,9 +16,11 @@ from estatelab.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the voting quality rules keep."""
-    columns = docs.columns
-    model = quality_rules.fit_rules(quality_rules.add_signals(docs.select("doc_id", "text")))
-    return quality_rules.judge(quality_rules.add_signals(docs), model).where("kept").select(columns)
+    path = new_output_dir(spark, "corpus_pipeline", "signals")
+    # written beside their documents, so that each text is examined once and never shuffled
+    quality_rules.add_signals(docs.select(F.struct("*").alias("document")), "document.text").write.parquet(path)
+    signals = spark.read.parquet(path)
+    return quality_rules.judge(signals, quality_rules.fit_rules(signals)).where("kept").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
