@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from estatelab.session import cut_lineage
 
 
+def _without_estimate(df: DataFrame) -> DataFrame:
+    """``df`` with its size unknown: the estimate's digits double with each round and would fill the memory."""
+    session = df.sparkSession
+    return DataFrame(session._jsparkSession.createDataFrame(df._jdf.toJavaRDD(), df._jdf.schema()), session)
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """One row per linked id: id and component, the smallest id it can reach.
 
@@ -33,7 +39,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         new = lower.join(roots, "next", "left").select(
             "id", F.least("next", "root").alias("component"), (F.col("component") != F.least("next", "root")).alias("moved")
         )
-        new = cut_lineage(new)
+        new = _without_estimate(cut_lineage(new))
         if new.where("moved").isEmpty():
             return new.select("id", "component")
         labels = new.select("id", "component")

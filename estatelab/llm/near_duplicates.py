@@ -10,7 +10,10 @@ sets, and links form components.
 Large groups of near copies are never expanded into all pairs.  In each band
 a document meets only the next few in signature order.  Documents that are
 still in different components then meet again, without their own component's
-members between them, until no new link appears.
+members between them.  Documents whose band keys
+hold more than could meet are then compared by a prefix filter: two similar
+sets share one of their rarest shingles.  It rules out no pair that is similar
+enough.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from estatelab.llm.arrow import add_columns
 from estatelab.llm.components import connected_components
-from estatelab.llm.words import mixed, shingle_hashes, split_words
+from estatelab.llm.words import mixed, shingle_hashes, split_words, text_chunks
 from estatelab.operators.joins import checked_broadcast
 from estatelab.session import cut_lineage
 
@@ -37,8 +40,13 @@ SIGNATURE = BANDS * ROWS
 BATCH = 32
 MISS_PROBABILITY = 1e-4
 NEIGHBOURS = 4
+# Rounds only save comparisons: the prefix filter finds every link they leave.
+ROUNDS = 2
 # Ids of documents to verify are broadcast up to this number (8 bytes each), and joined by a shuffle beyond.
 BROADCAST_IDS = 2_000_000
+# Shingles are ranked by how often their bucket occurs.
+RARITY_BUCKETS = 1 << 18
+PARITY_WORDS = 4
 
 _rng = np.random.default_rng(7)
 _XOR = _rng.integers(0, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -133,8 +141,10 @@ def neighbours(entries: DataFrame) -> DataFrame:
     Entries are sorted across the cluster by band key and order, so a key
     with very many documents spreads over tasks.  Each entry meets the next
     ``NEIGHBOURS`` entries of its key; where its own component follows, also
-    the first ones after that run.
+    the first ones after that run.  A document that may have others of its key
+    beyond those, or in the next task, also appears as a pair with itself.
     """
+    reach = NEIGHBOURS + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -142,6 +152,9 @@ def neighbours(entries: DataFrame) -> DataFrame:
             key, ident, component = (
                 batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "id", "component")
             )
+            if not len(key):
+                continue
+            edge = ident[:reach] if tail is None else ident[:0]
             if tail is not None:
                 key, ident, component = (np.concatenate(x) for x in zip(tail, (key, ident, component), strict=True))
             n = len(key)
@@ -155,10 +168,16 @@ def neighbours(entries: DataFrame) -> DataFrame:
                     i, j = (x[(key[i] == key[j]) & (component[i] != component[j])] for x in (i, j))
                     left.append(ident[i])
                     right.append(ident[j])
+            far = np.flatnonzero(key[reach:] == key[:-reach])
+            for crowded in (ident[far], ident[far + reach], edge):
+                left.append(crowded)
+                right.append(crowded)
             left, right = np.concatenate(left), np.concatenate(right)
             pairs = np.unique(np.stack([np.minimum(left, right), np.maximum(left, right)], axis=1), axis=0)
-            tail = (key[-NEIGHBOURS:], ident[-NEIGHBOURS:], component[-NEIGHBOURS:])
+            tail = (key[-reach:], ident[-reach:], component[-reach:])
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        if tail is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(tail[1]), pa.array(tail[1])], names=["a", "b"])
 
     together = entries.repartitionByRange("key", "order").sortWithinPartitions("key", "order", "id")
     return together.mapInArrow(run, "a long, b long").distinct()
@@ -194,6 +213,62 @@ def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, perc
     return counted.where(100 * F.col("both") >= percent * (F.col("n") - F.col("both"))).select("a", "b")
 
 
+def prefix_pairs(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may share ``percent`` percent of their shingles; none that do is left out.
+
+    ``texts`` has id, component and text.  With all shingles in one order, rare
+    ones first, similar sets have their first common shingle near the front,
+    and enough shingles after it.  The parities of shingle counts in a few
+    buckets differ at most as often as the sets do.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_BUCKETS, np.int64)
+        for batch in batches:
+            for low, high in text_chunks(batch.column("text")):
+                for shingles in shingle_sets(batch.column("text").slice(low, high - low)):
+                    total += np.bincount((shingles % RARITY_BUCKETS).astype(np.int64), minlength=RARITY_BUCKETS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
+    for bucket, n in counted.collect():
+        counts[bucket] = n
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    parities = [f"p{i}" for i in range(PARITY_WORDS)]
+
+    def front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, components = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "component"))
+            for low, high in text_chunks(batch.column("text")):
+                for i, shingles in enumerate(shingle_sets(batch.column("text").slice(low, high - low)), low):
+                    n = len(shingles)
+                    size = n - (percent * n + 99) // 100 + 1
+                    rare = shingles[np.lexsort((shingles, shared.value[shingles % RARITY_BUCKETS]))][:size]
+                    bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+                    parity = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+                    same = [np.full(len(rare), v, np.int64) for v in (ids[i], components[i], n, *parity)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (rare.view(np.int64), np.arange(len(rare)), *same)],
+                        names=["shingle", "at", "id", "component", "n", *parities],
+                    )
+
+    schema = ", ".join(f"{c} long" for c in ("shingle", "at", "id", "component", "n", *parities))
+    fronts = cut_lineage(texts.mapInArrow(front, schema))
+    mixed_groups = fronts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    fronts = fronts.join(mixed_groups.where("low < high").select("shingle"), "shingle", "left_semi")
+    a, b = fronts.where(f"{100 + percent} * (n - at) >= {2 * percent} * n").alias("a"), fronts.alias("b")
+    differing = " + ".join(f"bit_count(a.{p} ^ b.{p})" for p in parities)
+    similar = F.expr(
+        "a.shingle = b.shingle and a.component != b.component and (a.n < b.n or a.n = b.n and a.id < b.id)"
+        f" and 100 * a.n >= {percent} * b.n"
+        f" and {100 + percent} * least(a.n - a.at, b.n - b.at) >= {percent} * (a.n + b.n)"
+        f" and {100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)"
+    )
+    return a.join(b, similar).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -218,12 +293,15 @@ def near_duplicates(
     )
     groups = classes.select("id", F.col("id").alias("component"))
     entries = band_entries(classes.join(groups, "id"))
-    met = likely = links = components = None
-    while True:
+    met = likely = links = components = crowded = None
+    for _ in range(ROUNDS):
         pairs = neighbours(entries)
         if met is not None:
             pairs = pairs.join(met, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs)
+        if crowded is None:
+            crowded = pairs.where("a = b").select(F.col("a").alias("id"))
+        pairs = pairs.where("a < b")
         new = cut_lineage(promising(pairs, classes, percent / 100, miss_probability))
         found = cut_lineage(verified(new, docs, id_col, text_col, percent))
         if components is not None and found.isEmpty():
@@ -233,6 +311,12 @@ def near_duplicates(
         near = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         groups = near.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
         entries = band_entries(classes.join(groups, "id"))
+    groups = crowded.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(groups, "id")
+    pairs = cut_lineage(prefix_pairs(texts, percent))
+    found = cut_lineage(verified(pairs, docs, id_col, text_col, percent))
+    if not found.isEmpty():
+        components = connected_components(links.union(found))
     reached = classes.select("content", "id").join(components, "id", "left")
     reached = reached.select("content", F.coalesce("component", "id").alias("component"))
     return (

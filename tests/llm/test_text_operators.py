@@ -101,6 +101,29 @@ def test_near_duplicates_equal_brute_force(spark):
     }
 
 
+def test_links_are_found_among_many_forms_filled_in_alike(spark):
+    # made-up forms: 24 fields with one of 3 values each, so every value is common; the second half copies the first nearly
+    rng = np.random.default_rng(8)
+    n, gaps = 600, [_random_text(rng, 18) for _ in range(24)]
+    values = rng.integers(0, 3, (n, 24))
+    near = values.copy()
+    for row in near:
+        row[rng.choice(24, 6, replace=False)] = rng.integers(0, 3, 6)
+    texts = [" ".join(f"{g} value{v}" for g, v in zip(gaps, row, strict=True)) for row in np.concatenate([values, near])]
+    sets = list(near_duplicates.shingle_sets(pa.array(texts)))
+    held = np.stack([np.isin(np.unique(np.concatenate(sets)), s) for s in sets]).astype(np.float32)
+    both, size = held @ held.T, held.sum(axis=1)
+    linked = 100 * both >= 85 * (size[:, None] + size - both)
+    label = np.arange(2 * n)
+    while True:
+        lower = np.where(linked, label, 2 * n).min(axis=1)
+        if (lower == label).all():
+            break
+        label = lower
+    rows = near_duplicates.near_duplicates(_docs(spark, texts), percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(label.tolist()))
+
+
 def test_quality_signals_and_verdicts(spark):
     rng = np.random.default_rng(4)
     good = [_random_text(rng, 40) for _ in range(60)]
