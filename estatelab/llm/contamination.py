@@ -3,8 +3,8 @@
 Words are canonicalised to templates: numbers, capitalised words and units
 become typed placeholders.  Five-word template windows of documents and
 benchmark items meet in a hash join.  Windows that line up are kept when
-their slots are consistent: one value of the item always stands for one value
-of the document.  An item counts as contained when such windows cover enough
+they are literally equal, or when their slots are consistent: one value of the
+item always stands for one value of the document.  An item counts as contained when such windows cover enough
 of its words.
 """
 
@@ -21,7 +21,7 @@ from estatelab.llm.words import Words, mixed, split_words, text_chunks
 from estatelab.session import cut_lineage
 
 WINDOW_WORDS = 5
-# A window with fewer plain words fits too many texts.
+# A window with fewer plain words fits too many texts, so it must be equal word for word.
 MIN_PLAIN_WORDS = 2
 MIN_COVERED = 0.8
 # Distinct template windows of the benchmark that are sent to every task to skip others early (8 bytes each).
@@ -69,7 +69,11 @@ def _windows_of(ids: np.ndarray, column: pa.Array, wanted: np.ndarray | None) ->
         total = mixed(total + templates[i : n + i])
         plain += ~slot[i : n + i]
     doc = np.repeat(np.arange(len(counts)), counts)
-    good = (doc[:n] == doc[WINDOW_WORDS - 1 :][:n]) & (plain >= MIN_PLAIN_WORDS)
+    literal = np.full(n, WINDOW_WORDS + 1, np.uint64)
+    for i in range(WINDOW_WORDS):
+        literal = mixed(literal + words.hashes[i : n + i])
+    total = np.where(plain >= MIN_PLAIN_WORDS, total, literal)
+    good = doc[:n] == doc[WINDOW_WORDS - 1 :][:n]
     if wanted is not None and len(wanted):
         good &= wanted[np.minimum(np.searchsorted(wanted, total), len(wanted) - 1)] == total
     elif wanted is not None:
@@ -145,18 +149,32 @@ def find_contamination(
     aligned = (
         joined.withColumn("_pairs", pairs)
         .groupBy("id", "_item", "_item_words", (F.col("at") - F.col("_item_at")).alias("_shift"))
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list("_pairs"))).alias("_pairs"),
-            F.collect_set("_item_at").alias("_starts"),
-        )
+        .agg(F.collect_set(F.struct(F.col("_item_at").alias("at"), F.col("_pairs").alias("pairs"))).alias("_windows"))
+        .withColumn("_all", F.array_distinct(F.flatten("_windows.pairs")))
     )
 
-    def distinct_side(side: str):
-        return F.size(F.array_distinct(F.transform("_pairs", lambda p: p[side])))
+    def repeated(side: str):
+        """Values of one side that stand for more than one value of the other."""
+        values = F.array_sort(F.transform("_all", lambda p: p[side]))
+        return F.array_distinct(F.filter(values, lambda v, i: (i > 0) & (F.get(values, i - 1) == v)))
 
-    consistent = aligned.where(
-        (distinct_side("item") == F.size("_pairs")) & (distinct_side("doc") == F.size("_pairs"))
-    )
+    def fits(window):
+        changed = F.exists(window["pairs"], lambda p: p["item"] != p["doc"])
+        clash = F.exists(
+            window["pairs"],
+            lambda p: F.array_contains("_twice_item", p["item"]) | F.array_contains("_twice_doc", p["doc"]),
+        )
+        return ~changed | ~clash
+
+    consistent = (
+        aligned.withColumns({"_twice_item": repeated("item"), "_twice_doc": repeated("doc")})
+        .withColumn("_windows", F.filter("_windows", fits))
+        .where(F.size("_windows") > 0)
+        .select(
+            "id", "_item", "_item_words", "_shift", F.col("_windows.at").alias("_starts"),
+            F.array_distinct(F.flatten("_windows.pairs")).alias("_pairs"),
+        )
+    )
     covered = F.flatten(F.transform("_starts", lambda s: F.sequence(s, s + WINDOW_WORDS - 1)))
     whole = (
         consistent.select(

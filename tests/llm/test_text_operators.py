@@ -158,6 +158,17 @@ def test_changed_slots_must_be_consistent(spark):
     assert left.columns == ["doc_id", "text", "text_id"] and left.count() == 4
 
 
+def test_copies_with_one_odd_slot_or_few_plain_words_are_found(spark):
+    # made-up items; the first text changes one of two 'The', the second is an exact copy of mostly numbers
+    story = "The old mill stood by the river and ground corn for the whole village every single day . "
+    item = story + "The miller was kind to all who came and never asked for more than they could pay"
+    numbers = "Add 12 34 56 78 90 and 11 22 33 44 55 then"
+    items = spark.createDataFrame([(1, item), (2, numbers)], "item_id long, text string")
+    texts = [item.replace("The miller", "This miller"), f"see {numbers} stop", numbers.replace("34", "35").replace("33", "32")]
+    found = contamination.find_contamination(_docs(spark, texts), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 2)}
+
+
 def test_compact_windows_equal_their_definition():
     rng = np.random.default_rng(1)
     for _ in range(200):
