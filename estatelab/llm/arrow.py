@@ -15,14 +15,16 @@ def add_columns(
     df: DataFrame,
     source: str,
     new: Sequence[tuple[str, DataType]],
-    make: Callable[[pa.Array], Sequence[pa.Array]],
+    make: Callable[..., Sequence[pa.Array]],
     keep: Sequence[str] | None = None,
     slice_bytes: int = 4 << 20,
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """``df`` with the columns ``new``, which ``make`` derives from the column ``source``.
 
     ``make`` gets the source values of some rows, nulls as empty values, and
-    returns one array per new column.  Rows reach it in slices of about
+    returns one array per new column; the columns ``beside``, nulls kept, are
+    its further arguments.  Rows reach it in slices of about
     ``slice_bytes`` of source data, so memory does not depend on how many
     long texts follow each other.  Columns of ``df`` that carry a new name
     are replaced; ``keep`` limits the old columns that stay.
@@ -39,8 +41,8 @@ def add_columns(
                 values = values.fill_null(b"" if pa.types.is_binary(values.type) else "")
             for low, high in text_chunks(values, slice_bytes):
                 part = batch.slice(low, high - low)
-                made = make(values.slice(low, high - low))
+                made = make(values.slice(low, high - low), *[part.column(c) for c in beside])
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], *made], names=[*kept, *names])
 
-    columns = kept if source in kept else [*kept, source]
+    columns = list(dict.fromkeys([*kept, source, *beside]))
     return df.select(*columns).mapInArrow(run, schema)

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from estatelab.llm import (
     bpe,
     contamination,
+    fill_in_middle,
+    fingerprints,
     near_duplicates,
     passages,
     quality_rules,
     repeated_lines,
     site_quality,
     token_counts,
+    vector_codes,
 )
+from estatelab.operators.joins import checked_broadcast
 from estatelab.session import cut_lineage, output_dir
 from estatelab.sources.tables import read_table
 
@@ -86,3 +90,40 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, without three-line runs that occur earlier in the corpus."""
     return repeated_lines.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with its error and that of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.train_codebooks(vectors, "vec_id", "embedding")
+    coded = cut_lineage(vector_codes.encode_vectors(vectors, codebooks, "embedding").drop("embedding"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return coded.join(checked_broadcast(by_label), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text and restored from it; checksums of both."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    formatted = fill_in_middle.fill_in_middle(docs).drop("text")
+    return fill_in_middle.restore_texts(formatted).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored_text").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def similar_fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose SimHash fingerprints differ in two bits at most."""
+    groups = fingerprints.fingerprint_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
