@@ -8,12 +8,13 @@ below the chosen miss probability.  Survivors are verified on full shingle
 sets, and links form components.
 
 Large groups of near copies are never expanded into all pairs.  In each band
-a document meets only the next few in signature order.  Documents that are
-still in different components then meet again, without their own component's
-members between them.  Documents whose band keys
-hold more than could meet are then compared by a prefix filter: two similar
-sets share one of their rarest shingles.  It rules out no pair that is similar
-enough.
+a document meets only the next few in signature order, and each document's most
+promising pair is verified first; later steps only look at pairs that still lie
+in different components.  Documents whose band keys hold more than could meet
+are then compared by a prefix filter: two similar sets share one of their
+rarest shingles.  It rules out no pair that is similar enough.  Neither do the
+parities of shingle counts, which rule out most others before any text is
+compared.
 """
 
 from __future__ import annotations
@@ -40,13 +41,12 @@ SIGNATURE = BANDS * ROWS
 BATCH = 32
 MISS_PROBABILITY = 1e-4
 NEIGHBOURS = 4
-# Rounds only save comparisons: the prefix filter finds every link they leave.
-ROUNDS = 2
 # Ids of documents to verify are broadcast up to this number (8 bytes each), and joined by a shuffle beyond.
 BROADCAST_IDS = 2_000_000
 # Shingles are ranked by how often their bucket occurs.
 RARITY_BUCKETS = 1 << 18
-PARITY_WORDS = 4
+# Shingles are counted in 64 times as many buckets; each document keeps the counts' parities.
+PARITY_WORDS = 16
 
 _rng = np.random.default_rng(7)
 _XOR = _rng.integers(0, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -69,18 +69,37 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
     return (mixed(lowest) >> np.uint64(48)).astype("<u2")
 
 
+def parities_of(shingles: np.ndarray) -> np.ndarray:
+    """Whether each bucket holds an odd number of shingles, as bits."""
+    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def parity_bound(a: str, b: str, percent: int) -> str:
+    """SQL condition on two sketches that holds for all pairs sharing ``percent`` percent of their union.
+
+    Parities differ at most as often as the sets do.
+    """
+    differing = " + ".join(f"bit_count({a}.parities[{i}] ^ {b}.parities[{i}])" for i in range(PARITY_WORDS))
+    return f"{100 + percent} * ({differing}) <= {100 - percent} * ({a}.n_shingles + {b}.n_shingles)"
+
+
 def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id, n_shingles, content (digest of the shingle set) and signature; both empty without words."""
+    """id, n_shingles, content (digest of the shingle set), signature and parities; empty without words."""
 
     def make(texts: pa.Array) -> list[pa.Array]:
-        sizes, contents, signatures = [], [], []
+        sizes, contents, signatures, parities = [], [], [], []
         for shingles in shingle_sets(texts):
             sizes.append(len(shingles))
             contents.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else b"")
             signatures.append(signature_of(shingles).tobytes() if len(shingles) else b"")
-        return [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(signatures, pa.binary())]
+            parities.append(parities_of(shingles) if len(shingles) else [])
+        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+        return [pa.array(x, kind) for x, kind in zip((sizes, contents, signatures, parities), kinds, strict=True)]
 
-    new = [("n_shingles", LongType()), ("content", BinaryType()), ("signature", BinaryType())]
+    new = [
+        ("n_shingles", LongType()), ("content", BinaryType()), ("signature", BinaryType()), ("parities", ArrayType(LongType())),
+    ]
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return add_columns(rows, "text", new, make, ["id"], 1 << 20)
 
@@ -104,8 +123,8 @@ def needed_matches(threshold: float, miss_probability: float) -> tuple[int, ...]
     return tuple(out)
 
 
-def surviving(a: np.ndarray, b: np.ndarray, threshold: float, miss_probability: float) -> np.ndarray:
-    """Row numbers of the signature pairs that no batch rules out."""
+def surviving(a: np.ndarray, b: np.ndarray, threshold: float, miss_probability: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and matches of the signature pairs that no batch rules out."""
     rows = np.arange(len(a))
     matches = np.zeros(len(a), np.int32)
     for i, needed in enumerate(needed_matches(threshold, miss_probability)):
@@ -113,11 +132,11 @@ def surviving(a: np.ndarray, b: np.ndarray, threshold: float, miss_probability:
         matches = matches + (a[rows, part] == b[rows, part]).sum(axis=1)
         stay = matches >= needed
         rows, matches = rows[stay], matches[stay]
-    return rows
+    return rows, matches
 
 
 def band_entries(sketches: DataFrame) -> DataFrame:
-    """One row per document and band: band key, the following band's key as order, id and component."""
+    """One row per document and band: id, band key and the following band's key as order."""
     kind = ArrayType(LongType())
 
     def keys(signatures: pa.Array) -> list[pa.Array]:
@@ -128,53 +147,44 @@ def band_entries(sketches: DataFrame) -> DataFrame:
         flat = pa.array(total.ravel().view(np.int64))
         return [pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * BANDS, pa.int32()), flat)]
 
-    banded = add_columns(sketches, "signature", [("bands", kind)], keys, ["id", "component"])
+    banded = add_columns(sketches, "signature", [("bands", kind)], keys, ["id"])
     entries = F.transform(
         "bands", lambda key, i: F.struct(key.alias("key"), F.get("bands", (i + 1) % BANDS).alias("order"))
     )
-    return banded.select("id", "component", F.explode(entries).alias("e")).select("id", "component", "e.*")
+    return banded.select("id", F.explode(entries).alias("e")).select("id", "e.*")
 
 
 def neighbours(entries: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of different components that lie close together in a band.
+    """Distinct pairs a < b that lie close together in a band.
 
     Entries are sorted across the cluster by band key and order, so a key
     with very many documents spreads over tasks.  Each entry meets the next
-    ``NEIGHBOURS`` entries of its key; where its own component follows, also
-    the first ones after that run.  A document that may have others of its key
-    beyond those, or in the next task, also appears as a pair with itself.
+    ``NEIGHBOURS`` entries of its key.  A document that may have others of its
+    key beyond those, or in the next task, also appears as a pair with itself.
     """
     reach = NEIGHBOURS + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
         for batch in batches:
-            key, ident, component = (
-                batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "id", "component")
-            )
+            key, ident = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "id"))
             if not len(key):
                 continue
-            edge = ident[:reach] if tail is None else ident[:0]
+            left = [ident[:reach] if tail is None else ident[:0]]
+            right = list(left)
             if tail is not None:
-                key, ident, component = (np.concatenate(x) for x in zip(tail, (key, ident, component), strict=True))
-            n = len(key)
-            change = np.flatnonzero(np.append((key[1:] != key[:-1]) | (component[1:] != component[:-1]), True)) + 1
-            run_end = change[np.searchsorted(change, np.arange(n), "right")]
-            left, right = [], []
-            for step in range(NEIGHBOURS):
-                for other in (np.arange(n) + step + 1, run_end + step):
-                    i = np.flatnonzero(other < n)
-                    j = other[i]
-                    i, j = (x[(key[i] == key[j]) & (component[i] != component[j])] for x in (i, j))
-                    left.append(ident[i])
-                    right.append(ident[j])
+                key, ident = (np.concatenate(x) for x in zip(tail, (key, ident), strict=True))
+            for step in range(1, reach):
+                near = np.flatnonzero(key[step:] == key[:-step])
+                left.append(ident[near])
+                right.append(ident[near + step])
             far = np.flatnonzero(key[reach:] == key[:-reach])
-            for crowded in (ident[far], ident[far + reach], edge):
+            for crowded in (ident[far], ident[far + reach]):
                 left.append(crowded)
                 right.append(crowded)
             left, right = np.concatenate(left), np.concatenate(right)
             pairs = np.unique(np.stack([np.minimum(left, right), np.maximum(left, right)], axis=1), axis=0)
-            tail = (key[-reach:], ident[-reach:], component[-reach:])
+            tail = (key[-reach:], ident[-reach:])
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
         if tail is not None:
             yield pa.RecordBatch.from_arrays([pa.array(tail[1]), pa.array(tail[1])], names=["a", "b"])
@@ -183,20 +193,30 @@ def neighbours(entries: DataFrame) -> DataFrame:
     return together.mapInArrow(run, "a long, b long").distinct()
 
 
-def promising(pairs: DataFrame, sketches: DataFrame, threshold: float, miss_probability: float) -> DataFrame:
-    """The pairs (a, b) whose signatures leave a chance of a similarity of at least ``threshold``."""
-    side = sketches.select("id", "signature")
-    joined = pairs.join(side.toDF("a", "sa"), "a").join(side.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
+def promising(pairs: DataFrame, sketches: DataFrame, percent: int, miss_probability: float) -> DataFrame:
+    """Pairs (a, b) that may share ``percent`` percent, with the matches of their signatures."""
+    x, y = (
+        sketches.select(F.col("id").alias(name), F.struct("n_shingles", "parities", "signature").alias(f"of_{name}")) for name in "ab"
+    )
+    joined = pairs.join(x, "a").join(y, "b").where(parity_bound("of_a", "of_b", percent))
+    joined = joined.select("a", "b", F.col("of_a.signature").alias("sa"), F.col("of_b.signature").alias("sb"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (
                 np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, SIGNATURE) for c in ("sa", "sb")
             )
-            rows = pa.array(surviving(a, b, threshold, miss_probability))
-            yield pa.RecordBatch.from_arrays([batch.column(c).take(rows) for c in ("a", "b")], names=["a", "b"])
+            rows, matches = surviving(a, b, percent / 100, miss_probability)
+            columns = [*[batch.column(c).take(pa.array(rows)) for c in ("a", "b")], pa.array(matches, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "matches"])
+
+    return joined.mapInArrow(run, "a long, b long, matches int")
 
-    return joined.mapInArrow(run, "a long, b long")
+
+def strongest(pairs: DataFrame) -> DataFrame:
+    """The pair with most matches of every document."""
+    sides = pairs.select(F.explode(F.array("a", "b")).alias("id"), F.struct("matches", "a", "b").alias("pair"))
+    return sides.groupBy("id").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
 
 
 def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
@@ -213,13 +233,34 @@ def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, perc
     return counted.where(100 * F.col("both") >= percent * (F.col("n") - F.col("both"))).select("a", "b")
 
 
-def prefix_pairs(texts: DataFrame, percent: int) -> DataFrame:
+def apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs (a, b) in different components, with these as ca and cb; ids without one are their own."""
+    for side in "ab":
+        known = components.select(F.col("id").alias(side), F.col("component").alias("c"))
+        pairs = pairs.join(known, side, "left").withColumn(f"c{side}", F.coalesce("c", side)).drop("c")
+    return pairs.where("ca != cb").select("a", "b", "ca", "cb")
+
+
+def extended(
+    components: DataFrame, pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int
+) -> DataFrame:
+    """``components`` united along those of the candidate pairs that hold on full shingle sets.
+
+    Only pairs between components are compared, and many links between the same
+    two components count as one.
+    """
+    open_pairs = cut_lineage(apart(pairs, components))
+    links = apart(verified(open_pairs.select("a", "b"), docs, id_col, text_col, percent), components)
+    known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(links.select("ca", "cb").distinct()))
+
+
+def prefix_pairs(texts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that may share ``percent`` percent of their shingles; none that do is left out.
 
     ``texts`` has id, component and text.  With all shingles in one order, rare
     ones first, similar sets have their first common shingle near the front,
-    and enough shingles after it.  The parities of shingle counts in a few
-    buckets differ at most as often as the sets do.
+    and enough shingles after it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +277,6 @@ def prefix_pairs(texts: DataFrame, percent: int) -> DataFrame:
     for bucket, n in counted.collect():
         counts[bucket] = n
     shared = texts.sparkSession.sparkContext.broadcast(counts)
-    parities = [f"p{i}" for i in range(PARITY_WORDS)]
 
     def front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,27 +286,26 @@ def prefix_pairs(texts: DataFrame, percent: int) -> DataFrame:
                     n = len(shingles)
                     size = n - (percent * n + 99) // 100 + 1
                     rare = shingles[np.lexsort((shingles, shared.value[shingles % RARITY_BUCKETS]))][:size]
-                    bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
-                    parity = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
-                    same = [np.full(len(rare), v, np.int64) for v in (ids[i], components[i], n, *parity)]
+                    same = [np.full(len(rare), v, np.int64) for v in (ids[i], components[i])]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x) for x in (rare.view(np.int64), np.arange(len(rare)), *same)],
-                        names=["shingle", "at", "id", "component", "n", *parities],
+                        names=["shingle", "at", "id", "component"],
                     )
 
-    schema = ", ".join(f"{c} long" for c in ("shingle", "at", "id", "component", "n", *parities))
-    fronts = cut_lineage(texts.mapInArrow(front, schema))
+    fronts = cut_lineage(texts.mapInArrow(front, "shingle long, at long, id long, component long"))
     mixed_groups = fronts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     fronts = fronts.join(mixed_groups.where("low < high").select("shingle"), "shingle", "left_semi")
-    a, b = fronts.where(f"{100 + percent} * (n - at) >= {2 * percent} * n").alias("a"), fronts.alias("b")
-    differing = " + ".join(f"bit_count(a.{p} ^ b.{p})" for p in parities)
+    fronts = fronts.join(sketches.select("id", "n_shingles", "parities"), "id")
+    a = fronts.where(f"{100 + percent} * (n_shingles - at) >= {2 * percent} * n_shingles").alias("a")
     similar = F.expr(
-        "a.shingle = b.shingle and a.component != b.component and (a.n < b.n or a.n = b.n and a.id < b.id)"
-        f" and 100 * a.n >= {percent} * b.n"
-        f" and {100 + percent} * least(a.n - a.at, b.n - b.at) >= {percent} * (a.n + b.n)"
-        f" and {100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)"
+        "a.shingle = b.shingle and a.component != b.component"
+        " and (a.n_shingles < b.n_shingles or a.n_shingles = b.n_shingles and a.id < b.id)"
+        f" and 100 * a.n_shingles >= {percent} * b.n_shingles"
+        f" and {100 + percent} * least(a.n_shingles - a.at, b.n_shingles - b.at) >= {percent} * (a.n_shingles + b.n_shingles)"
+        f" and {parity_bound('a', 'b', percent)}"
     )
-    return a.join(b, similar).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    pairs = a.join(fronts.alias("b"), similar)
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -288,35 +327,18 @@ def near_duplicates(
     classes = cut_lineage(
         sketches.where("n_shingles > 0")
         .groupBy("content")
-        .agg(F.min(F.struct("id", "signature")).alias("r"))
+        .agg(F.min(F.struct("id", "n_shingles", "signature", "parities")).alias("r"))
         .select("content", "r.*")
     )
-    groups = classes.select("id", F.col("id").alias("component"))
-    entries = band_entries(classes.join(groups, "id"))
-    met = likely = links = components = crowded = None
-    for _ in range(ROUNDS):
-        pairs = neighbours(entries)
-        if met is not None:
-            pairs = pairs.join(met, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
-        if crowded is None:
-            crowded = pairs.where("a = b").select(F.col("a").alias("id"))
-        pairs = pairs.where("a < b")
-        new = cut_lineage(promising(pairs, classes, percent / 100, miss_probability))
-        found = cut_lineage(verified(new, docs, id_col, text_col, percent))
-        if components is not None and found.isEmpty():
-            break
-        met, likely, links = (x if old is None else old.union(x) for old, x in ((met, pairs), (likely, new), (links, found)))
-        components = connected_components(links)
-        near = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        groups = near.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
-        entries = band_entries(classes.join(groups, "id"))
-    groups = crowded.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(groups, "id")
-    pairs = cut_lineage(prefix_pairs(texts, percent))
-    found = cut_lineage(verified(pairs, docs, id_col, text_col, percent))
-    if not found.isEmpty():
-        components = connected_components(links.union(found))
+    met = cut_lineage(neighbours(band_entries(classes)))
+    likely = cut_lineage(promising(met.where("a < b"), classes, percent, miss_probability))
+    components = docs.sparkSession.createDataFrame([], "id long, component long")
+    for pairs in (strongest(likely), likely):
+        components = extended(components, pairs, docs, id_col, text_col, percent)
+    crowded = met.where("a = b").select(F.col("a").alias("id")).join(components, "id", "left")
+    crowded = checked_broadcast(cut_lineage(crowded.select("id", F.coalesce("component", "id").alias("component"))), BROADCAST_IDS)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(crowded, "id")
+    components = extended(components, prefix_pairs(texts, classes, percent), docs, id_col, text_col, percent)
     reached = classes.select("content", "id").join(components, "id", "left")
     reached = reached.select("content", F.coalesce("component", "id").alias("component"))
     return (
