@@ -1,14 +1,18 @@
-"""Word counts and parsed records straight from plain text files."""
+"""Tables, word counts and parsed records straight from text files."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelab.operators.columns import level_counts, per_column
 from estatelab.operators.joins import checked_broadcast
 from estatelab.operators.text import word_count
 from estatelab.session import new_output_dir
 from estatelab.sources import lines as L
+from estatelab.sources.csv_tables import column_types, read_csv_tables, typed
 
 
 def _yield_of(kind: str, lines: DataFrame, classified: DataFrame) -> DataFrame:
@@ -54,3 +58,26 @@ def text_file_intake(
         .union(_yield_of("training", records, spark.read.parquet(out + "/training")))
         .union(_yield_of("measurements", measured, spark.read.parquet(out + "/measurements")))
     )
+
+
+def typed_csv_intake(spark: SparkSession, paths: Sequence[str], out: str | None = None) -> DataFrame:
+    """column_name, type, n_missing, n_distinct of the CSV tables at ``paths`` (files or folders), united by column name.
+
+    Writes the united table with the types found; missing values are not a
+    distinct value.
+    """
+    out = out or new_output_dir(spark, "csv_intake")
+    text = read_csv_tables(spark, paths)
+    types = column_types(text)
+    typed(text, types).write.mode("overwrite").parquet(out)
+    table = spark.read.parquet(out)
+    missing = per_column(table, table.columns, n_missing=lambda c: F.count_if(F.col(c).isNull()))
+    # whole numbers keep every digit when values are compared
+    exact = table.select(*[F.unix_micros(c).alias(c) if types[c] == "timestamp" else c for c in table.columns])
+    kinds = F.create_map(*[F.lit(x) for pair in types.items() for x in pair])
+    return missing.join(level_counts(exact, exact.columns), "feature", "left").select(
+        F.col("feature").alias("column_name"),
+        kinds[F.col("feature")].alias("type"),
+        "n_missing",
+        (F.coalesce("n_levels", F.lit(0)) - (F.col("n_missing") > 0).cast("long")).alias("n_distinct"),
+    )

@@ -21,7 +21,9 @@ def test_csv_keeps_every_value(spark, scratch):
     counts = {r["column_name"]: r["n_changed"] for r in csv_tables.compare_with_csv(changed, scratch + "/t", "Id").collect()}
     assert counts == {"Id": 1, "note": 5, "size": 1, "at": 1}
     back = csv_tables.read_csv(spark, scratch + "/t")
-    assert dict(back.dtypes) == {"Id": "double", "note": "string", "size": "double", "at": "string"}
+    assert dict(back.dtypes) == {"Id": "bigint", "note": "string", "size": "double", "at": "timestamp"}
+    lost = df.withColumn("note", csv_tables.present(F.col("note"))).exceptAll(back.select("Id", "note", "size", "at"))
+    assert lost.count() == 0
 
 
 def _file(folder, name, content):
@@ -32,6 +34,50 @@ def _file(folder, name, content):
     return path
 
 
+def test_types_come_from_all_values(spark, scratch):
+    # made-up fields at the edge of each type
+    columns = {
+        "whole": ["9007199254740993", "-9223372036854775808", "+7", "NA"],
+        "too_large": ["9223372036854775808", "1", "2", "3"],
+        "number": ["1", " 2.50", ".5e3", ""],
+        "stamp": ["2024-02-29T10:00:00.123456Z", "2024-02-29T10:00:00+02:00", "NA", "NA"],
+        "local": ["2024-02-29T10:00:00", "NA", "NA", "NA"],
+        "no_day": ["2024-02-30T10:00:00Z", "NA", "NA", "NA"],
+        "unreadable": ["1", "2", "NaN", "3"],
+        "empty": ["", "NA", '""', '"NA"'],
+    }
+    rows = [",".join(columns), *[",".join(row) for row in zip(*columns.values(), strict=True)]]
+    path = _file(scratch, "types.csv", "\n".join(rows) + "\n")
+    found = {r["column_name"]: tuple(r)[1:] for r in intake.typed_csv_intake(spark, [path], scratch + "/typed").collect()}
+    assert found == {
+        "whole": ("integer", 1, 3), "too_large": ("double", 0, 4), "number": ("double", 1, 3), "stamp": ("timestamp", 2, 2),
+        "local": ("text", 3, 1), "no_day": ("text", 3, 1), "unreadable": ("text", 0, 4), "empty": ("double", 4, 0),
+    }
+    typed = spark.read.parquet(scratch + "/typed")
+    assert {r["whole"] for r in typed.collect()} == {2**53 + 1, -(2**63), 7, None}
+
+
+def test_only_files_with_broken_fields_are_read_whole(spark, scratch):
+    # made-up tables; only the second file has a line break inside a field
+    many = "".join(f'{i},"said ""{i}"", then left"\n' for i in range(60_000))
+    _file(scratch + "/a b", "plain.csv", "Id,note\n" + many)
+    _file(scratch + "/a b", "broken.csv", 'Id,note\n-1,"two\nlines"\n-2,"a\rb"\n')
+    other = _file(scratch, "other.csv", "extra,Id\nx,9007199254740993\n")
+    whole, split = csv_tables.files_to_read_whole(spark, scratch + "/a b")
+    assert [os.path.basename(f) for f in whole + split] == ["broken.csv", "plain.csv"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        table = csv_tables.read_csv(spark, scratch + "/a b", other)
+        busy = table.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert busy > 5
+    assert dict(table.dtypes) == {"Id": "bigint", "note": "string", "extra": "string"}
+    rows = {r["Id"]: (r["note"], r["extra"]) for r in table.collect()}
+    assert len(rows) == 60_003 and rows[17] == ('said "17", then left', None)
+    assert rows[-1] == ("two\nlines", None) and rows[-2] == ("a\rb", None) and rows[2**53 + 1] == (None, "x")
+
+
 def test_text_files_are_counted_and_parsed(spark, scratch):
     # made-up files with all three kinds of line ends
     remarks = _file(scratch, "remarks.txt", "a b a\r\n\nb\n")
