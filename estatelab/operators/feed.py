@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from estatelab.functions.stats import percent
 from estatelab.operators.columns import approx_level_counts
+from estatelab.operators.quantiles import aggregate_with_median
 
 SECONDS_PER_DAY = 86400
 
@@ -26,29 +27,30 @@ def arrival_delay(df: DataFrame, year: str, month: str, arrived: str) -> DataFra
     delay_days = whole days from the month start to the arrival, rounded down.
     """
     seconds = F.unix_seconds(F.col(arrived)) - F.unix_seconds(month_start(year, month))
-    delays = df.select(year, month, arrived, F.floor(seconds / SECONDS_PER_DAY).cast("long").alias("delay"))
-    return delays.groupBy(F.col(year).alias("yr_sold"), F.col(month).alias("mo_sold")).agg(
-        F.count(F.lit(1)).alias("n_sales"),
-        F.median("delay").cast("double").alias("median_delay_days"),
-        F.max("delay").alias("max_delay_days"),
-        F.max(arrived).alias("last_arrival"),
-    )
+    delays = df.select(
+        F.col(year).alias("yr_sold"), F.col(month).alias("mo_sold"), F.col(arrived).alias("arrived"),
+        F.floor(seconds / SECONDS_PER_DAY).cast("long").alias("delay"),
+    )
+    others = [
+        F.count(F.lit(1)).alias("n_sales"), F.max("delay").alias("max_delay_days"), F.max("arrived").alias("last_arrival"),
+    ]
+    found = aggregate_with_median(delays, ["yr_sold", "mo_sold"], "delay", "median_delay_days", others)
+    return found.select("yr_sold", "mo_sold", "n_sales", "median_delay_days", "max_delay_days", "last_arrival")
 
 
 def monthly_prices(df: DataFrame, year: str, month: str, price: str) -> DataFrame:
     """yr_sold, mo_sold, n, median_price, mean_price per sale month."""
-    return df.groupBy(F.col(year).alias("yr_sold"), F.col(month).alias("mo_sold")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.median(price).cast("double").alias("median_price"),
-        F.avg(F.col(price).cast("double")).alias("mean_price"),
-    )
+    prices = df.select(F.col(year).alias("yr_sold"), F.col(month).alias("mo_sold"), F.col(price).alias("price"))
+    others = [F.count(F.lit(1)).alias("n"), F.avg(F.col("price").cast("double")).alias("mean_price")]
+    found = aggregate_with_median(prices, ["yr_sold", "mo_sold"], "price", "median_price", others)
+    return found.select("yr_sold", "mo_sold", "n", "median_price", "mean_price")
 
 
 def median_price_by(df: DataFrame, group: str, year: str, price: str) -> DataFrame:
     """neighborhood, yr_sold, n, median_price per group value and year."""
-    return df.groupBy(F.col(group).alias("neighborhood"), F.col(year).alias("yr_sold")).agg(
-        F.count(F.lit(1)).alias("n"), F.median(price).cast("double").alias("median_price")
-    )
+    prices = df.select(F.col(group).alias("neighborhood"), F.col(year).alias("yr_sold"), F.col(price).alias("price"))
+    counts = [F.count(F.lit(1)).alias("n")]
+    return aggregate_with_median(prices, ["neighborhood", "yr_sold"], "price", "median_price", counts)
 
 
 def missing_by_year(df: DataFrame, cols: Sequence[str], year: str) -> DataFrame:

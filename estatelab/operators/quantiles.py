@@ -1,51 +1,59 @@
-"""Exact quantiles of many columns without holding a column in memory.
+"""Exact quantiles of columns and groups without holding one in memory.
 
 A bounded sketch brackets each quantile first.  One pass then counts the
 values outside the brackets as a whole and those inside one by one, so only
-a small part of the distinct values is ever sorted, and that sort can spill.
+a small part of the distinct values is ever sorted, and that sort is spread
+over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelab.operators.joins import checked_broadcast
+from estatelab.operators.running import running_total
+from estatelab.session import cut_lineage
+
 # The sketch misses a rank by at most n / SKETCH_ACCURACY; brackets reach MARGIN x n ranks to both sides.
 SKETCH_ACCURACY = 10_000
 MARGIN = 0.001
 # Below this many values a margin is only a few ranks wide, so every value is counted by itself.
 SMALL_COLUMN = 10_000
+# A group of at most this many values may be sorted in one aggregation buffer.
+BUFFERED_VALUES = 100_000
 
 
 def exact_quantiles(long: DataFrame, probabilities: Sequence[float]) -> DataFrame:
     """feature, n, vmin, vmax and q (one double per probability) from (feature, value) rows.
 
     Quantiles interpolate linearly between the two nearest order statistics.
-    Null values are ignored; features without any value are left out.
+    Null values are ignored; features without any value are left out.  A
+    feature may be a struct of several group columns.
     """
     values = long.select("feature", F.col("value").cast("double").alias("value")).where(F.col("value").isNotNull())
     reach = [min(1.0, max(0.0, p + side)) for p in probabilities for side in (-MARGIN, MARGIN)]
-    stats = values.groupBy("feature").agg(
+    stats = cut_lineage(values.groupBy("feature").agg(
         F.count("value").alias("n"),
         F.min("value").alias("vmin"),
         F.max("value").alias("vmax"),
         F.percentile_approx("value", reach, SKETCH_ACCURACY).alias("cuts"),
-    )
+    ))
     cuts = F.col("cuts")
     region, inside = F.lit(0), F.col("n") <= SMALL_COLUMN
     for i in range(0, len(reach), 2):
         region = region + (F.col("value") >= cuts[i]).cast("int") + (F.col("value") > cuts[i + 1]).cast("int")
         inside = inside | F.col("value").between(cuts[i], cuts[i + 1])
     counted = (
-        values.join(F.broadcast(stats.select("feature", "n", "cuts")), "feature")
+        values.join(checked_broadcast(stats.select("feature", "n", "cuts")), "feature")
         .select("feature", "value", region.alias("region"), F.when(inside, F.col("value")).alias("exact"))
         .groupBy("feature", "region", "exact")
         .agg(F.count("value").alias("c"), F.min("value").alias("at"))
     )
-    in_order = Window.partitionBy("feature").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("upto", F.sum("c").over(in_order)).join(F.broadcast(stats.select("feature", "n")), "feature")
+    ranked = running_total(counted, "feature", [F.col("at")], F.col("c"), "upto")
+    ranked = ranked.join(checked_broadcast(stats.select("feature", "n")), "feature")
 
     def at_rank(rank):
         here = (F.col("upto") > rank) & (F.col("upto") - F.col("c") <= rank)
@@ -59,4 +67,28 @@ def exact_quantiles(long: DataFrame, probabilities: Sequence[float]) -> DataFram
         between = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
         quantiles.append(F.when(low == high, low).otherwise(between))
     found = ranked.groupBy("feature").agg(*picked)
-    return stats.join(F.broadcast(found), "feature").select("feature", "n", "vmin", "vmax", F.array(*quantiles).alias("q"))
+    return stats.join(found, "feature").select("feature", "n", "vmin", "vmax", F.array(*quantiles).alias("q"))
+
+
+def aggregate_with_median(
+    df: DataFrame, by: Sequence[str], value: str, name: str, others: Sequence[Column]
+) -> DataFrame:
+    """One row per group: ``by``, the aggregates ``others``, and the exact median of ``value`` as ``name``.
+
+    Groups of up to ``BUFFERED_VALUES`` rows sort their values in one buffer;
+    larger ones get theirs from brackets, whatever share of the rows they hold.
+    A group without any value has a null median.
+    """
+    key = F.struct(*by)
+    rows = df.groupBy(*by).agg(F.count(value).alias("_n")).where(F.col("_n") > BUFFERED_VALUES)
+    large = cut_lineage(rows.select(key.alias("_large")))
+    if large.isEmpty():
+        return df.groupBy(*by).agg(*others, F.median(value).cast("double").alias(name))
+    marked = df.join(checked_broadcast(large), key == F.col("_large"), "left")
+    small = F.when(F.col("_large").isNull(), F.col(value))
+    grouped = marked.groupBy(*by).agg(*others, F.median(small).cast("double").alias("_median"))
+    long = marked.where(F.col("_large").isNotNull()).select(F.col("_large").alias("feature"), F.col(value).alias("value"))
+    found = exact_quantiles(long, [0.5]).select(F.col("feature").alias("_of"), F.col("q")[0].alias("_exact"))
+    return grouped.join(checked_broadcast(found), key == F.col("_of"), "left").select(
+        *[c for c in grouped.columns if c != "_median"], F.coalesce("_exact", "_median").alias(name)
+    )

@@ -1,10 +1,9 @@
 """How the target relates to each column: medians, means, shares and ranks per level.
 
 All functions take one row per record.  Each unpivots the columns it
-studies to (feature, value, target) rows and groups once, so one scan
-serves every column.  Exact medians use Spark's ``median``, whose buffer
-holds one count per distinct target value of a group, so a level holding a
-third of all rows costs memory in distinct prices, not in rows.
+studies to (feature, value, target) rows, so one scan serves every column.
+Medians are exact and need bounded memory, also for a level that holds a third
+of all rows; ranks of a column with very many levels are spread over tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelab.operators.columns import long_values
+from estatelab.operators.quantiles import aggregate_with_median
+from estatelab.operators.running import running_total
 
 # the target travels beside the unpivoted columns under its own name, so a
 # column list that includes the target itself stays unambiguous
@@ -28,25 +29,18 @@ def _with_target(df: DataFrame, target: str) -> DataFrame:
 def median_by_value(df: DataFrame, cols: Sequence[str], target: str, value_type: str) -> DataFrame:
     """feature, value, n, median_target per non-null value of each column."""
     long = long_values(_with_target(df, target), cols, ids=[TARGET], cast=value_type)
-    return (
-        long.where(F.col("value").isNotNull())
-        .groupBy("feature", "value")
-        .agg(F.count(F.lit(1)).alias("n"), F.median(F.col(TARGET)).cast("double").alias("median_target"))
-    )
+    rows = long.where(F.col("value").isNotNull())
+    return aggregate_with_median(rows, ["feature", "value"], TARGET, "median_target", [F.count(F.lit(1)).alias("n")])
 
 
 def median_by_missingness(df: DataFrame, cols: Sequence[str], target: str, min_missing: int = 2) -> DataFrame:
     """feature, is_missing, n, median_target for columns with at least ``min_missing`` nulls.
 
-    The null counts that pick the columns come from the same grouped rows,
-    so this is one aggregation with no separate pass.
+    The null counts that pick the columns come from the same grouped rows.
     """
     flags = df.select(F.col(target).alias(TARGET), *[F.col(c).isNull().alias(c) for c in cols])
-    grouped = (
-        flags.unpivot([TARGET], list(cols), "feature", "is_missing")
-        .groupBy("feature", "is_missing")
-        .agg(F.count(F.lit(1)).alias("n"), F.median(F.col(TARGET)).cast("double").alias("median_target"))
-    )
+    rows = flags.unpivot([TARGET], list(cols), "feature", "is_missing")
+    grouped = aggregate_with_median(rows, ["feature", "is_missing"], TARGET, "median_target", [F.count(F.lit(1)).alias("n")])
     missing = F.sum(F.when(F.col("is_missing"), F.col("n")).otherwise(0)).over(Window.partitionBy("feature"))
     return grouped.withColumn("_missing", missing).where(F.col("_missing") >= min_missing).drop("_missing")
 
@@ -88,7 +82,8 @@ def category_target_mean(df: DataFrame, cols: Sequence[str], target: str) -> Dat
 def rank_by_mean(means: DataFrame, mean_col: str = "mean_target", digits: int = 10) -> DataFrame:
     """feature, value, rank: levels ordered by mean (rounded), ties by value, from 0.
 
-    The window runs over per-level rows, never over records.
+    Levels, not records, are sorted, and those of one column over several tasks.
     """
-    order = Window.partitionBy("feature").orderBy(F.round(F.col(mean_col), digits).asc_nulls_last(), F.col("value"))
-    return means.select("feature", "value", (F.row_number().over(order) - 1).cast("int").alias("rank"))
+    order = [F.round(F.col(mean_col), digits).asc_nulls_last(), F.col("value").asc()]
+    ranked = running_total(means.select("feature", "value", mean_col), "feature", order, F.lit(1), "place")
+    return ranked.select("feature", "value", (F.col("place") - 1).cast("int").alias("rank"))
