@@ -10,7 +10,9 @@ driver loop.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,15 @@ from pyspark.sql import functions as F
 from estatelab.functions.stats import SQRT_TWO_PI
 from estatelab.operators.columns import long_values
 from estatelab.operators.quantiles import exact_quantiles
+from estatelab.session import cut_lineage
 
 # exp(-z^2/2) is exactly 0.0 in double precision once z exceeds about 38.6,
 # so kernel terms farther than this many bandwidths add nothing and are skipped.
 KERNEL_REACH = 40.0
+# Values within a cell this many bandwidths wide are summed as one series around its centre.
+# Up to KERNEL_REACH bandwidths away, the terms left out stay below 1e-11 of the sum.
+CELL_WIDTH = 0.1
+SERIES_TERMS = 20
 
 
 def _long(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
@@ -98,10 +105,13 @@ def auto_bin_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFrame:
     """feature, point, x, density: Gaussian KDE on ``points`` evenly spaced x.
 
-    Bandwidth h = sample standard deviation x n^(-1/5).  Distinct values are
-    counted first, and each value only visits the grid points within
-    KERNEL_REACH bandwidths of it, so the work is distinct values times
-    nearby points.  Columns with fewer than 2 distinct values are skipped.
+    Bandwidth h = sample standard deviation x n^(-1/5).  A fast Gauss
+    transform: with the distances a of a grid point and b of a value from the
+    centre of a cell, in bandwidths, the kernel exp(-(a - b)^2 / 2) is
+    exp(-a^2 / 2) times a power series in a, whose coefficients exp(-b^2 / 2)
+    b^k / k! one aggregation adds up for all values of the cell.  Only cells meet
+    grid points, so the rows are read once and never copied.  Columns with fewer
+    than 2 distinct values are skipped.
     """
     long = _long(df, cols)
     stats = long.groupBy("feature").agg(
@@ -118,19 +128,24 @@ def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200) -> Dat
         (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h"),
         ((F.col("vmax") - F.col("vmin")) / (points - 1)).alias("step"),
     )
-    values = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    stats = cut_lineage(stats)
+    cell = F.floor((F.col("value") - F.col("vmin")) / (CELL_WIDTH * F.col("h")))
+    placed = long.join(F.broadcast(stats), "feature").withColumn("cell", cell)
+    centre = F.col("vmin") + (F.col("cell") + 0.5) * CELL_WIDTH * F.col("h")
+    placed = placed.withColumn("b", (F.col("value") - centre) / F.col("h")).withColumn("t", F.exp(-0.5 * F.col("b") * F.col("b")))
+    powers = accumulate(range(1, SERIES_TERMS), lambda power, _: power * F.col("b"), initial=F.col("t"))
+    series = [(F.sum(power) / math.factorial(k)).alias(f"m{k}") for k, power in enumerate(powers)]
+    moments = placed.groupBy("feature", "cell").agg(*series)
+    cells = moments.join(F.broadcast(stats.select("feature", "h", "vmin", "step")), "feature").withColumn("centre", centre)
     reach = F.lit(KERNEL_REACH) * F.col("h")
-    first = F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("vmin")) / F.col("step"))).cast("int")
-    last = F.least(F.lit(points - 1), F.floor((F.col("value") + reach - F.col("vmin")) / F.col("step"))).cast("int")
-    near = (
-        values.join(F.broadcast(stats), "feature")
-        .select("feature", "value", "c", "h", "vmin", "step", first.alias("j0"), last.alias("j1"))
-        .where(F.col("j0") <= F.col("j1"))
-        .select("feature", "value", "c", "h", "vmin", "step", F.explode(F.sequence("j0", "j1")).alias("j"))
-    )
-    x = F.col("j") * F.col("step") + F.col("vmin")
-    z = (x - F.col("value")) / F.col("h")
-    sums = near.groupBy("feature", "j").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("k_sum"))
+    first = F.greatest(F.lit(0), F.ceil((F.col("centre") - reach - F.col("vmin")) / F.col("step"))).cast("int")
+    last = F.least(F.lit(points - 1), F.floor((F.col("centre") + reach - F.col("vmin")) / F.col("step"))).cast("int")
+    near = cells.withColumns({"j0": first, "j1": last}).where("j0 <= j1").withColumn("j", F.explode(F.sequence("j0", "j1")))
+    near = near.withColumn("a", (F.col("j") * F.col("step") + F.col("vmin") - F.col("centre")) / F.col("h"))
+    total = F.col(f"m{SERIES_TERMS - 1}")
+    for k in reversed(range(SERIES_TERMS - 1)):
+        total = total * F.col("a") + F.col(f"m{k}")
+    sums = near.groupBy("feature", "j").agg(F.sum(F.exp(-0.5 * F.col("a") * F.col("a")) * total).alias("k_sum"))
     grid = stats.select("feature", "n", "h", "vmin", "vmax", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
     gx = F.when(F.col("j") == points - 1, F.col("vmax")).otherwise(F.col("j") * F.col("step") + F.col("vmin"))
     return grid.join(sums, ["feature", "j"], "left").select(

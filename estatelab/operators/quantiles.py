@@ -23,7 +23,7 @@ MARGIN = 0.001
 # Below this many values a margin is only a few ranks wide, so every value is counted by itself.
 SMALL_COLUMN = 10_000
 # A group of at most this many values may be sorted in one aggregation buffer.
-BUFFERED_VALUES = 100_000
+BUFFERED_VALUES = 500_000
 
 
 def exact_quantiles(long: DataFrame, probabilities: Sequence[float]) -> DataFrame:

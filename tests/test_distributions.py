@@ -54,3 +54,15 @@ def test_auto_bins_cover_all_values(spark):
     width = min(r / (math.log2(500) + 1), 2 * (q3 - q1) * 500 ** (-1 / 3))
     assert len(rows) == math.ceil(r / width)
     assert sum(x["n"] for x in rows) == 500
+
+
+def test_density_of_a_long_tail_keeps_its_smallest_values(spark):
+    rng = np.random.default_rng(6)
+    values = np.concatenate([rng.normal(0, 1, 3000), [45.0, 45.0, 300.0], np.full(500, 2.5)])
+    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(4)
+    h = values.std(ddof=1) * len(values) ** -0.2
+    grid = np.linspace(values.min(), values.max(), 200)
+    expected = np.exp(-0.5 * ((grid[:, None] - values[None]) / h) ** 2).sum(1) / (len(values) * h * np.sqrt(2 * np.pi))
+    assert expected.min() < 1e-100
+    rows = dist.kernel_density(df, ["x"], 200).orderBy("point").collect()
+    assert [r["density"] for r in rows] == pytest.approx(list(expected), rel=1e-9, abs=1e-300)
