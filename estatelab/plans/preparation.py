@@ -9,6 +9,9 @@ files rather than re-running the preparation lineage.
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from estatelab.operators import prepare as P
 from estatelab.operators.columns import numeric_columns, per_column, string_columns
 from estatelab.operators.split import exact_test_split as exact_split
 from estatelab.operators.split import weighted_split as hash_split
+from estatelab.published import publish, published
 from estatelab.session import new_output_dir
 from estatelab.sources.tables import (
     ARRIVAL_COL,
@@ -31,6 +35,7 @@ from estatelab.sources.tables import (
     normalise_missing,
     one_row_per_key,
     read_table,
+    table_files,
 )
 
 AGE_COLUMNS = ["YearBuilt", "YearRemodAdd", "GarageYrBlt"]
@@ -203,30 +208,32 @@ def check_validation(report: DataFrame) -> None:
         raise PreparationCheckError("prepared table breaks its laws for: " + ", ".join(r["feature"] for r in broken))
 
 
-# saved preparations of this application: (application id, data folder, state of its sale files) -> output folder
-_SAVED: dict[tuple[str, str, int], str] = {}
+# Part of every published name; raise it when saved preparations or models of older code no longer fit.
+SAVED_FORMAT = 1
 
 
-def _saved_key(spark: SparkSession, data_dir: str) -> tuple[str, str, int]:
-    """Identifies the sales of a data folder; replaced or added files give another key, and so a new fit."""
-    files = read_table(spark, data_dir, SALES).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
-    )
-    state = files.distinct().agg(F.bit_xor("file")).first()[0]
-    return spark.sparkContext.applicationId, data_dir.rstrip("/"), state
+def _version(spark: SparkSession, data_dir: str, what: str) -> str:
+    """Published name of what was learned from the current sale files; replaced or added files give another one."""
+    state = json.dumps([data_dir.rstrip("/"), table_files(spark, data_dir, SALES)], sort_keys=True)
+    return f"{what}-{SAVED_FORMAT}-{hashlib.sha256(state.encode()).hexdigest()[:24]}"
+
+
+def _prepared_columns(spark: SparkSession, out: str) -> list[str]:
+    return spark.read.parquet(out + "/columns").first()["names"]
 
 
 def saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared table of ``data_dir``, reusing one this application already wrote and validated."""
-    out = _SAVED.get(_saved_key(spark, data_dir))
+    """The prepared table of ``data_dir``, reusing one that any application already wrote and validated."""
+    out = published(spark, _version(spark, data_dir, "preparation"))
     if out is None:
         return prepare_training_table(spark, data_dir)
-    return spark.read.csv(out + "/table", header=True, schema=_prepared_schema(spark.read.parquet(out + "/columns").first()["names"]))
+    return spark.read.csv(out + "/table", header=True, schema=_prepared_schema(_prepared_columns(spark, out)))
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit, save and apply the preparation; write the table as CSV; validate; return the written table."""
-    registered = out is None
+    # taken before the sales are read: files that arrive during the fit belong to the next version
+    version = None if out else _version(spark, data_dir, "preparation")
     out = out or new_output_dir(spark, "prepared_sales")
     clean = _clean(spark, data_dir).drop(ARRIVAL_COL)
     clean.write.mode("overwrite").parquet(out + "/clean")
@@ -240,16 +247,15 @@ def prepare_training_table(spark: SparkSession, data_dir: str, out: str | None =
     report.write.mode("overwrite").parquet(out + "/validation")
     check_validation(spark.read.parquet(out + "/validation"))
     spark.createDataFrame([(table.columns,)], "names array<string>").write.mode("overwrite").parquet(out + "/columns")
-    if registered:
-        _SAVED[_saved_key(spark, data_dir)] = out
-        _MODELS.pop(_saved_key(spark, data_dir), None)
+    if version:
+        publish(spark, version, out)
     return prepared
 
 
 def prepare_validation_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The validation table written (and checked) by the preparation job."""
     prepare_training_table(spark, data_dir, out)
-    out = out or _SAVED[_saved_key(spark, data_dir)]
+    out = out or published(spark, _version(spark, data_dir, "preparation"))
     return spark.read.parquet(out + "/validation")
 
 
@@ -284,29 +290,26 @@ def lasso_feature_selection(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.parquet(out + "/lasso")
 
 
-# saved price models of this application, keyed like the preparations
-_MODELS: dict[tuple[str, str, int], tuple[str, str, list[str]]] = {}
-
-
 def fit_price_model(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[str, str, list[str]]:
     """Least squares on all prepared sales, saved; return (preparation path, model path, features).
 
-    Reuses the preparation and model this application already saved for
-    ``data_dir`` when ``out`` is not given.
+    Without ``out``, a preparation and model that any application published for
+    the current sales of ``data_dir`` are reused.
     """
-    key = _saved_key(spark, data_dir)
-    if out is None and key in _MODELS:
-        return _MODELS[key]
-    prepared = saved_preparation(spark, data_dir) if out is None else prepare_training_table(spark, data_dir, out)
-    out = out or _SAVED[key]
-    names = _feature_names(prepared)
-    rows = M.vectors_from_columns(prepared.withColumnRenamed(SALE_TARGET, "label"), names)
-    model = M.linear_regression().fit(rows)
-    M.save_model(model, out + "/price_model")
-    result = (out + "/preparation", out + "/price_model", names)
-    if key in _SAVED and _SAVED[key] == out:
-        _MODELS[key] = result
-    return result
+    version = None if out else _version(spark, data_dir, "price_model")
+    found = version and published(spark, version)
+    if found:
+        folder, model_path = json.loads(found)
+    else:
+        prepared = prepare_training_table(spark, data_dir, out) if out else saved_preparation(spark, data_dir)
+        folder = out or published(spark, _version(spark, data_dir, "preparation"))
+        model_path = out + "/price_model" if out else new_output_dir(spark, "price_models")
+        rows = M.vectors_from_columns(prepared.withColumnRenamed(SALE_TARGET, "label"), _feature_names(prepared))
+        M.save_model(M.linear_regression().fit(rows), model_path)
+        if version:
+            publish(spark, version, json.dumps([folder, model_path]))
+    names = [c for c in _prepared_columns(spark, folder) if c not in (SALE_KEY, SALE_TARGET, GROUP_KEY)]
+    return folder + "/preparation", model_path, names
 
 
 def score_listings(listings: DataFrame, preparation: PipelineModel, model, names: list[str]) -> DataFrame:

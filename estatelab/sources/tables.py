@@ -39,6 +39,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """Size and modification time of every file of a table; a replaced file has others."""
+    listed = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    state = F.concat_ws(" ", "length", F.unix_micros("modificationTime"))
+    return {r["path"]: r["state"] for r in listed.select("path", state.alias("state")).collect()}
+
+
 def normalise_missing(df: DataFrame) -> DataFrame:
     """NaN becomes null in every floating-point column; other columns are untouched."""
     cols = []

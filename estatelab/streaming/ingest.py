@@ -36,6 +36,6 @@ def start_ingest(stream: DataFrame, table: str, checkpoint: str, available_now:
 
 def sales_stream_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run the ingest over everything available in ``data_dir`` and return the sales table."""
-    out = out or stream_dir(spark, "sales_ingest", data_dir)
+    out = out or stream_dir(spark, "sales_ingest", data_dir, SALES)
     run_to_end(start_ingest(table_stream(spark, data_dir, SALES), out + "/table", out + "/checkpoint"))
     return spark.read.parquet(out + "/table")

@@ -43,6 +43,6 @@ def start_monthly_prices(stream: DataFrame, table: str, checkpoint: str, availab
 
 
 def stream_monthly_neighborhood_prices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    out = out or stream_dir(spark, "monthly_prices", data_dir)
+    out = out or stream_dir(spark, "monthly_prices", data_dir, SALES)
     run_to_end(start_monthly_prices(table_stream(spark, data_dir, SALES), out + "/table", out + "/checkpoint"))
     return spark.read.parquet(out + "/table")

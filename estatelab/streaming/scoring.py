@@ -8,6 +8,8 @@ Parquet file sink appends each batch exactly once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,8 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str, out: str | None =
     prep_path, model_path, names = fit_price_model(spark, data_dir)
     preparation = PipelineModel.load(prep_path)
     model = M.load_model("linear", model_path)
-    out = out or stream_dir(spark, "score_arrivals", data_dir)
+    # predictions of another model never share a table
+    version = hashlib.sha256(model_path.encode()).hexdigest()[:16]
+    out = out or stream_dir(spark, f"score_arrivals-{version}", data_dir, PENDING)
     run_to_end(start_scoring(table_stream(spark, data_dir, PENDING), preparation, model, names, out + "/table", out + "/checkpoint"))
     return spark.read.parquet(out + "/table")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelab.session import output_dir
-from estatelab.sources.tables import table_path
+from estatelab.published import publish, published
+from estatelab.session import new_output_dir
+from estatelab.sources.tables import table_files, table_path
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -34,10 +36,21 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return parquet_stream(spark, table_glob(data_dir, name), schema, max_files_per_trigger)
 
 
-def stream_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Sink and checkpoint folder of one job reading one source, below the shared folder."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return output_dir(spark, "streams", job, tag)
+def stream_dir(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """Sink and checkpoint folder of one job reading one table.
+
+    New files continue from the checkpoint.  A file stream never reads a path
+    twice, so once a file it may have read was replaced or removed, the job
+    starts anew in another folder.
+    """
+    name = f"stream-{job}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+    files = table_files(spark, data_dir, table)
+    folder, seen = json.loads(published(spark, name) or "[null, {}]")
+    if folder is None or any(files.get(file) != state for file, state in seen.items()):
+        folder, seen = new_output_dir(spark, "streams", job), {}
+    if files != seen:
+        publish(spark, name, json.dumps([folder, files]))
+    return folder
 
 
 def run_to_end(query) -> None:

@@ -41,6 +41,6 @@ def start_word_counts(lines: DataFrame, table: str, checkpoint: str, available_n
 
 
 def stream_remark_word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    out = out or stream_dir(spark, "remark_words", data_dir)
+    out = out or stream_dir(spark, "remark_words", data_dir, REMARKS)
     run_to_end(start_word_counts(table_stream(spark, data_dir, REMARKS), out + "/counts", out + "/checkpoint"))
     return spark.read.parquet(out + "/counts")

@@ -1,9 +1,13 @@
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from estatelab.plans import preparation
+from estatelab.published import published
 from estatelab.sources.tables import clean_sales, read_table
-from estatelab.streaming import ingest, monthly, words
+from estatelab.streaming import ingest, monthly, scoring, words
 from estatelab.streaming.sources import parquet_stream, run_to_end
 
 
@@ -68,3 +72,39 @@ def test_monthly_prices_count_each_sale_once(spark, small_dir, scratch):
     got = spark.read.parquet(out)
     expected = monthly.monthly_neighborhood_prices(clean_sales(raw))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def _replace(df, folder, name):
+    """Store ``df`` as the single file ``name`` of a data folder, in place of an earlier one."""
+    staged = tempfile.mkdtemp(prefix="estatelab-case-")
+    df.coalesce(1).write.mode("overwrite").parquet(staged)
+    part = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    os.replace(os.path.join(staged, part), os.path.join(folder, f"{name}.parquet"))
+
+
+def test_replaced_sales_and_new_models_reach_the_streams(spark, small_dir, scratch):
+    sales = read_table(spark, small_dir, "house_sales")
+    _replace(sales.where("Id % 2 = 0"), scratch, "house_sales")
+    _replace(read_table(spark, small_dir, "pending_sales"), scratch, "pending_sales")
+
+    def totals():
+        streamed = scoring.stream_score_arrivals(spark, scratch)
+        batch = preparation.score_pending_sales(spark, scratch)
+        assert streamed.count() == batch.count() > 0
+        return [df.agg(F.sum("predicted_log_price")).first()[0] for df in (streamed, batch)]
+
+    half = ingest.sales_stream_ingest(spark, scratch).count()
+    streamed, batch = totals()
+    assert streamed == pytest.approx(batch, rel=1e-12)
+    # a run without changes continues from the checkpoint and adds nothing
+    assert ingest.sales_stream_ingest(spark, scratch).count() == half
+    _replace(sales, scratch, "house_sales")
+    assert ingest.sales_stream_ingest(spark, scratch).count() == sales.select("Id").distinct().count() > half
+    renewed, fresh = totals()
+    assert renewed == pytest.approx(fresh, rel=1e-12) and abs(renewed - streamed) > 1e-6
+
+
+def test_a_published_model_is_found_again(spark, small_dir):
+    first = preparation.fit_price_model(spark, small_dir)
+    assert preparation.fit_price_model(spark.newSession(), small_dir) == first
+    assert published(spark, "never written") is None
