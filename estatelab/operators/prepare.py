@@ -123,18 +123,23 @@ class MissingFlagger(Estimator, _Stage):
 
 
 class MedianImputerModel(Model, _Stage):
-    """Casts the fitted columns to double and fills their nulls with the fitted median."""
+    """Casts the fitted columns to double and fills their nulls with the fitted median.
+
+    In ``positiveCols`` zero and negative numbers are filled as well.
+    """
 
     medians = _param("medians", "median per filled column")
+    positiveCols = _param("positiveCols", "columns where only positive numbers count as present", TypeConverters.toListString)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, medians=None):
+    def __init__(self, *, inputCols=None, medians=None, positiveCols=None):
         super().__init__()
-        self._init(self._input_kwargs, medians={})
+        self._init(self._input_kwargs, medians={}, positiveCols=[])
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        med = self.getOrDefault(self.medians)
-        filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(float(med[c]))) for c in self.present(df)}
+        med, positive = self.getOrDefault(self.medians), self.getOrDefault(self.positiveCols)
+        given = {c: F.when(F.col(c) > 0, F.col(c)) if c in positive else F.col(c) for c in self.present(df)}
+        filled = {c: F.coalesce(x.cast("double"), F.lit(float(med[c]))) for c, x in given.items()}
         return df.withColumns(filled) if filled else df
 
 
@@ -143,14 +148,16 @@ class MedianImputer(Estimator, _Stage):
 
     One pass counts nulls; a second computes exact medians of the chosen
     columns only (the mean of the two middle values for an even count).
+    ``positiveCols`` is handed to the model; medians include their zeros.
     """
 
     minMissing = _param("minMissing", "fewest nulls that make a column filled", TypeConverters.toInt)
+    positiveCols = _param("positiveCols", "columns where only positive numbers count as present", TypeConverters.toListString)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, minMissing=None):
+    def __init__(self, *, inputCols=None, minMissing=None, positiveCols=None):
         super().__init__()
-        self._init(self._input_kwargs, minMissing=2)
+        self._init(self._input_kwargs, minMissing=2, positiveCols=[])
 
     def _fit(self, df: DataFrame) -> MedianImputerModel:
         least = self.getOrDefault(self.minMissing)
@@ -163,7 +170,7 @@ class MedianImputer(Estimator, _Stage):
         if chosen:
             found = {r["feature"]: r["q"][0] for r in exact_quantiles(long_values(df, chosen), [0.5]).collect()}
             medians = {c: found.get(c) for c in chosen}
-        return MedianImputerModel(inputCols=chosen, medians=medians)
+        return MedianImputerModel(inputCols=chosen, medians=medians, positiveCols=self.getOrDefault(self.positiveCols))
 
 
 class YearsToAge(Transformer, _Stage):
@@ -255,7 +262,10 @@ class RareGrouper(Estimator, _Stage):
 
 
 class RankEncoderModel(Model, _Stage):
-    """Replaces each level by its fitted rank (int); an unseen level takes ``unseen`` rank."""
+    """Replaces each level by its fitted rank; an unseen level takes the ``unseen`` rank.
+
+    Ranks are ints, unless the unseen rank lies between two of them.
+    """
 
     ranks = _param("ranks", "rank of each level per column")
     unseen = _param("unseen", "rank of a level not seen in fitting, per column")
@@ -271,7 +281,7 @@ class RankEncoderModel(Model, _Stage):
         for c in self.present(df):
             pairs = [x for value, rank in sorted(ranks[c].items()) for x in (F.lit(value), F.lit(int(rank)))]
             lookup = F.try_element_at(F.create_map(*pairs), F.col(c)) if pairs else F.lit(None)
-            coded[c] = F.coalesce(lookup, F.lit(int(unseen[c]))).cast("int")
+            coded[c] = F.coalesce(lookup.cast("int"), F.lit(int(unseen[c]) if unseen[c] == int(unseen[c]) else unseen[c]))
         return df.withColumns(coded) if coded else df
 
 
@@ -304,7 +314,7 @@ class RankEncoder(Estimator, _Stage):
         for r in rows:
             ranks[r["feature"]][r["value"]] = r["rank"]
         rare = self.getOrDefault(self.rareLabel)
-        unseen = {c: ranks[c].get(rare, (len(ranks[c]) - 1) // 2 if ranks[c] else 0) for c in cols}
+        unseen = {c: ranks[c].get(rare, (len(ranks[c]) - 1) / 2 if ranks[c] else 0) for c in cols}
         return RankEncoderModel(inputCols=cols, ranks=ranks, unseen=unseen)
 
 

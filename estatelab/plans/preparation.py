@@ -108,7 +108,7 @@ def encode_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped, strings = _grouped(clean, SALE_TARGET)
     logged = grouped.withColumn(LOG_TARGET, F.log(F.col(SALE_TARGET).cast("double")))
     model = P.RankEncoder(inputCols=strings, targetCol=LOG_TARGET).fit(logged)
-    return model.transform(logged).select(SALE_KEY, *strings)
+    return model.transform(logged).select(SALE_KEY, *[F.col(c).cast("int").alias(c) for c in strings])
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,11 +153,10 @@ def preparation_pipeline(df: DataFrame) -> Pipeline:
             P.CategoryFillerModel(inputCols=[c for c in strings if nulls[c] >= 2], label="Missing"),
             P.MissingFlaggerModel(inputCols=[c for c in numbers if nulls[c] >= 2], suffix="NaN"),
             # medians of all numbers, since later listings may lack what every sale has
-            P.MedianImputer(inputCols=numbers, minMissing=0),
+            # and a size of 0 has no logarithm
+            P.MedianImputer(inputCols=numbers, minMissing=0, positiveCols=[c for c in LOG_COLUMNS if c != SALE_TARGET]),
             P.YearsToAge(inputCols=AGE_COLUMNS, anchorCol=SALE_YEAR),
             P.LogTransformer(inputCols=LOG_COLUMNS),
-            # a size of 0 has no logarithm
-            P.MedianImputer(inputCols=[c for c in LOG_COLUMNS if c != SALE_TARGET], minMissing=0),
             P.RareGrouper(inputCols=strings, targetCol=SALE_TARGET, minShare=0.01, label="Rare_var"),
             P.RankEncoder(inputCols=strings, targetCol=SALE_TARGET, digits=10, rareLabel="Rare_var"),
             P.RangeScaler(excludeCols=[SALE_KEY, SALE_TARGET]),
@@ -222,19 +221,8 @@ def _prepared_columns(spark: SparkSession, out: str) -> list[str]:
     return spark.read.parquet(out + "/columns").first()["names"]
 
 
-def saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared table of ``data_dir``, reusing one that any application already wrote and validated."""
-    out = published(spark, _version(spark, data_dir, "preparation"))
-    if out is None:
-        return prepare_training_table(spark, data_dir)
-    return spark.read.csv(out + "/table", header=True, schema=_prepared_schema(_prepared_columns(spark, out)))
-
-
-def prepare_training_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Fit, save and apply the preparation; write the table as CSV; validate; return the written table."""
-    # taken before the sales are read: files that arrive during the fit belong to the next version
-    version = None if out else _version(spark, data_dir, "preparation")
-    out = out or new_output_dir(spark, "prepared_sales")
+def write_preparation(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Fit, save and apply the preparation below ``out``; write the table as CSV and validate it."""
     clean = _clean(spark, data_dir).drop(ARRIVAL_COL)
     clean.write.mode("overwrite").parquet(out + "/clean")
     clean = spark.read.parquet(out + "/clean")
@@ -247,16 +235,43 @@ def prepare_training_table(spark: SparkSession, data_dir: str, out: str | None =
     report.write.mode("overwrite").parquet(out + "/validation")
     check_validation(spark.read.parquet(out + "/validation"))
     spark.createDataFrame([(table.columns,)], "names array<string>").write.mode("overwrite").parquet(out + "/columns")
-    if version:
+
+
+def preparation_folder(spark: SparkSession, data_dir: str, refit: bool = False) -> str:
+    """Where the preparation of the current sales lies; it is fitted when no application has published one."""
+    # taken before the sales are read: files that arrive during the fit belong to the next version
+    version = _version(spark, data_dir, "preparation")
+    out = None if refit else published(spark, version)
+    if out is None:
+        out = new_output_dir(spark, "prepared_sales")
+        write_preparation(spark, data_dir, out)
         publish(spark, version, out)
-    return prepared
+    return out
+
+
+def read_prepared(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.csv(out + "/table", header=True, schema=_prepared_schema(_prepared_columns(spark, out)))
+
+
+def saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared table of ``data_dir``, reusing one that any application already wrote and validated."""
+    return read_prepared(spark, preparation_folder(spark, data_dir))
+
+
+def _newly_prepared(spark: SparkSession, data_dir: str, out: str | None) -> str:
+    if out:
+        write_preparation(spark, data_dir, out)
+    return out or preparation_folder(spark, data_dir, refit=True)
+
+
+def prepare_training_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Fit, save and apply the preparation; write the table as CSV; validate; return the written table."""
+    return read_prepared(spark, _newly_prepared(spark, data_dir, out))
 
 
 def prepare_validation_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The validation table written (and checked) by the preparation job."""
-    prepare_training_table(spark, data_dir, out)
-    out = out or published(spark, _version(spark, data_dir, "preparation"))
-    return spark.read.parquet(out + "/validation")
+    return spark.read.parquet(_newly_prepared(spark, data_dir, out) + "/validation")
 
 
 def _feature_names(prepared: DataFrame) -> list[str]:
@@ -301,8 +316,8 @@ def fit_price_model(spark: SparkSession, data_dir: str, out: str | None = None)
     if found:
         folder, model_path = json.loads(found)
     else:
-        prepared = prepare_training_table(spark, data_dir, out) if out else saved_preparation(spark, data_dir)
-        folder = out or published(spark, _version(spark, data_dir, "preparation"))
+        folder = _newly_prepared(spark, data_dir, out) if out else preparation_folder(spark, data_dir)
+        prepared = read_prepared(spark, folder)
         model_path = out + "/price_model" if out else new_output_dir(spark, "price_models")
         rows = M.vectors_from_columns(prepared.withColumnRenamed(SALE_TARGET, "label"), _feature_names(prepared))
         M.save_model(M.linear_regression().fit(rows), model_path)
