@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from estatelab.operators import metrics
 from estatelab.operators import models as M
 from estatelab.operators import prepare as P
 from estatelab.operators.columns import numeric_columns, per_column, string_columns
+from estatelab.operators.lasso import lasso_path, product_sums
 from estatelab.operators.split import exact_test_split as exact_split
 from estatelab.operators.split import weighted_split as hash_split
 from estatelab.published import publish, published
@@ -278,19 +280,16 @@ def _feature_names(prepared: DataFrame) -> list[str]:
     return [c for c in prepared.columns if c not in (SALE_KEY, SALE_TARGET, GROUP_KEY)]
 
 
-def fit_lasso(prepared: DataFrame, alpha: float = LASSO_ALPHA):
-    """L1 fit of the logged price on all features of a prepared table."""
-    rows = M.vectors_from_columns(prepared.withColumnRenamed(SALE_TARGET, "label"), _feature_names(prepared))
-    return M.LinearRegression(
-        featuresCol=M.FEATURES, labelCol="label", fitIntercept=True, standardization=False,
-        elasticNetParam=1.0, regParam=alpha, maxIter=1000, tol=1e-12,
-    ).fit(rows)
+def kept_features(prepared: DataFrame, solution: np.ndarray) -> list[tuple[str, float, bool]]:
+    """(feature, coefficient, kept) of an L1 fit on all features of a prepared table."""
+    weights = solution[1:].tolist()
+    return [(name, w, abs(w) >= KEEP_THRESHOLD) for name, w in zip(_feature_names(prepared), weights, strict=True)]
 
 
 def lasso_coefficients(prepared: DataFrame, alpha: float = LASSO_ALPHA) -> list[tuple[str, float, bool]]:
-    """(feature, coefficient, kept) of the L1 fit."""
-    found = zip(_feature_names(prepared), fit_lasso(prepared, alpha).coefficients)
-    return [(n, float(c), abs(float(c)) >= KEEP_THRESHOLD) for n, c in found]
+    """(feature, coefficient, kept) of the L1 fit of the logged price."""
+    products = product_sums(prepared, [*_feature_names(prepared), SALE_TARGET])
+    return kept_features(prepared, lasso_path(products, [alpha])[alpha])
 
 
 def lasso_feature_selection(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
