@@ -45,6 +45,8 @@ def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def repeated_positions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document with repeats: id_col and ``covered``, the line numbers that repeated windows cover.
 
+    Lines that also belong to the first occurrence of a repeated window stay out.
+
     Windows are counted with partial aggregation, so a window held by a third
     of all documents is one row per task; the join back meets one row per hash.
     """
@@ -55,11 +57,13 @@ def repeated_positions(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .where("n > 1")
         .select("h1", "h2", F.col("first")[id_col].alias("_first_id"), F.col("first.start").alias("_first_start"))
     )
-    later = windows.join(first, ["h1", "h2"]).where(
-        (F.col(id_col) != F.col("_first_id")) | (F.col("start") != F.col("_first_start"))
+    is_first = (F.col(id_col) == F.col("_first_id")) & (F.col("start") == F.col("_first_start"))
+    span = F.sequence("start", "end")
+    spans = windows.join(first, ["h1", "h2"]).groupBy(id_col).agg(
+        F.flatten(F.collect_list(F.when(~is_first, span))).alias("repeats"),
+        F.flatten(F.collect_list(F.when(is_first, span))).alias("firsts"),
     )
-    spans = F.collect_list(F.sequence("start", "end"))
-    return later.groupBy(id_col).agg(F.array_distinct(F.flatten(spans)).alias("covered"))
+    return spans.select(id_col, F.array_except("repeats", "firsts").alias("covered")).where(F.size("covered") > 0)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,19 +75,19 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     n_removed_lines are replaced, all others are kept.
     """
     kept_columns = [c for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
-    plain = docs.select(kept_columns)
-    found = repeated_positions(plain.select(id_col, text_col), id_col, text_col).withColumnRenamed("covered", "_covered")
-    lines = F.split(F.col(text_col), "\n", -1)
+    plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*kept_columns).alias("row"))
+    found = repeated_positions(plain.select("id", "text"), "id", "text")
+    lines = F.split("text", "\n", -1)
     cut = bound(
-        F.struct(lines.alias("lines"), F.col("_covered").alias("covered")),
+        F.struct(lines.alias("lines"), "covered"),
         lambda d: F.array_join(
             F.transform(F.array_except(positions(F.size(d["lines"])), d["covered"]), lambda i: F.get(d["lines"], i)),
             "\n",
         ),
     )
-    new_text = F.when(F.col("_covered").isNull(), F.col(text_col)).otherwise(cut)
-    return plain.join(found, id_col, "left").select(
-        *[new_text.alias(c) if c == text_col else F.col(c) for c in kept_columns],
+    new_text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(cut)
+    return plain.join(found, "id", "left").select(
+        *[new_text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in kept_columns],
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(F.col("_covered").isNull(), 0).otherwise(F.size("_covered")).cast("long").alias("n_removed_lines"),
+        F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered")).cast("long").alias("n_removed_lines"),
     )

@@ -92,6 +92,7 @@ def count_tokens(
     storage that driver and executors share; it is created when missing and
     only ever appended to.  Two runs that add the same text at once leave
     equal rows, which reading unites.  Null and empty texts have no tokens.
+    Rows with a repeated or missing id are counted like any other.
     Set ``ignores_blanks`` only for tokenizers that drop white space.
     """
     spark = docs.sparkSession
@@ -116,7 +117,9 @@ def count_tokens(
         .agg(F.min(id_col).alias(id_col))
         .join(stored(), ["tokenizer", "content"], "left_anti")
     )
-    to_encode = docs.select(id_col, normalised(F.col(text_col), ignores_blanks).alias("_text")).join(misses, id_col)
+    # by content as well: several texts may share one id, or have none
+    given = docs.select(F.col(id_col).alias("_id"), normalised(F.col(text_col), ignores_blanks).alias("_text"), digest.alias("_content"))
+    to_encode = given.join(misses, F.col("_id").eqNullSafe(F.col(id_col)) & (F.col("_content") == F.col("content")))
 
     def lengths(values: pa.Array) -> list[pa.Array]:
         return [pa.array(_counter(shared.value, ignores_blanks).counts(values.to_pylist()), pa.int64())]

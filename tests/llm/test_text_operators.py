@@ -72,6 +72,41 @@ def test_token_counts_are_cached_and_exact(spark, scratch):
         assert spark.read.parquet(cache).count() == 4
 
 
+def test_texts_with_one_id_or_none_are_counted_apart(spark, scratch):
+    path, cache = _tokenizer("word_bpe_49k.json"), scratch + "/counts"
+    rows = [(1, "one"), (1, "one two three four five"), (None, "no id"), (None, "none here either"), (2, "one")]
+    library = Tokenizer.from_file(path)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    size = {text: len(library.encode(text, add_special_tokens=False)) for _, text in rows}
+    found = token_counts.count_tokens(docs, path, cache, ignores_blanks=True).collect()
+    assert sorted((str(r["doc_id"]), r["n_tokens"]) for r in found) == sorted((str(i), size[t]) for i, t in rows)
+    later = docs.where("doc_id = 1").withColumn("doc_id", F.length("text").cast("long"))
+    again = token_counts.count_tokens(later, path, cache, ignores_blanks=True).collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in again} == {len(t): size[t] for _, t in rows[:2]}
+
+
+def _without_repeats(texts):
+    """Line by line: drop what a repeated window covers, unless a first occurrence needs it."""
+    places = {}
+    for doc, text in enumerate(texts):
+        filled = [i for i, line in enumerate(text.split("\n")) if line.strip()]
+        for run in zip(filled, filled[1:], filled[2:]):
+            places.setdefault(tuple(text.split("\n")[i].strip() for i in run), []).append((doc, run))
+    needed = {(doc, i) for found in places.values() if len(found) > 1 for doc, run in found[:1] for i in range(run[0], run[2] + 1)}
+    gone = {(doc, i) for found in places.values() for doc, run in found[1:] for i in range(run[0], run[2] + 1)} - needed
+    return ["\n".join(line for i, line in enumerate(t.split("\n")) if (doc, i) not in gone) for doc, t in enumerate(texts)]
+
+
+def test_line_removal_equals_brute_force_and_keeps_first_occurrences(spark):
+    rng = np.random.default_rng(9)
+    texts = ["\n".join("aaaaz"), "\n".join("bbbbbbb"), *("\n".join(rng.choice(list("cdef "), rng.integers(0, 14))) for _ in range(60))]
+    docs = _docs(spark, texts).withColumnsRenamed({"text_id": "covered"}).withColumn("id", F.lit("own"))
+    rows = repeated_lines.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == _without_repeats(texts)
+    assert rows[0]["text"] == "\n".join("aaaz") and rows[1]["text"] == "\n".join("bbb")
+    assert all(r["id"] == "own" and r["covered"] == f"x{r['doc_id']}" for r in rows)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
