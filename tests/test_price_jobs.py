@@ -56,3 +56,8 @@ def test_lasso_path_shrinks_and_contains_the_selection(spark, small_dir):
     chosen = {r["feature"]: r["coef"] for r in preparation.lasso_feature_selection(spark, small_dir).collect()}
     assert chosen == pytest.approx({r["feature"]: r["coef"] for r in path.where("alpha = 0.005").collect()}, abs=1e-9)
     assert path.where("best").select("alpha").distinct().count() == 1
+
+
+def test_a_single_sale_year_cannot_be_backtested(spark, small_dir, scratch):
+    read_table(spark, small_dir, SALES).where("YrSold = 2008").write.parquet(os.path.join(scratch, f"{SALES}.parquet"))
+    assert price_models.price_backtest_by_year(spark, scratch).collect() == []
