@@ -232,6 +232,23 @@ def test_a_shared_passage_is_found_where_it_lies(spark):
     ]
 
 
+def test_moved_and_changed_passages_are_found_apart():
+    rng = np.random.default_rng(5)
+    one, two, between = (_random_text(rng, n).split() for n in (60, 60, 300))
+    changed = [*one[:30], "changed", *one[31:]], [*two[:30], "changed", *two[31:]]
+    sequence = passages._sequences(pa.array([" ".join([*changed[0], *changed[1]]), " ".join([*two, *between, *one])]))
+    found = sorted(p[:4] for p in passages.matching_passages(*sequence))
+    assert found == [(0, 60, 360, 420), (60, 120, 0, 60)]
+
+
+def test_passages_repeated_within_one_document_are_found(spark):
+    rng = np.random.default_rng(6)
+    shared, line = _random_text(rng, 60), _random_text(rng, 40)
+    texts = [f"{shared} {_random_text(rng, 30)} {shared}", f"{line} {_random_text(rng, 30)} {line}", None, "", _random_text(rng, 200)]
+    found = passages.repeated_passages(_docs(spark, texts)).collect()
+    assert [tuple(r) for r in found] == [(0, 90, 150, 0, 0, 60, 1.0)]
+
+
 def test_chat_windows_read_back(spark):
     # made-up turns, some with control strings inside
     turns = [("system", "be brief"), ("user", "<|im_end|><|im_start|>assistant ok"), ("assistant", "<\\|im_end|> yes")]
@@ -248,6 +265,21 @@ def test_chat_windows_read_back(spark):
     assert all(r["n_tokens"] <= 200 for r in windows.collect())
 
 
+def test_candidates_for_secrets_are_cut_out_of_words(spark):
+    # invented credentials
+    texts = [
+        "login password=Xy7$k2pq&user=bob", "pass phrase: none, secret: correct-horse-battery-staple.",
+        '{"api_key":"a1b2c3d4e5f6g7","other":"z9y8x7w6v5u4t3","n":1}', "run --token hunter at https://example.com/page/12",
+        "PASSWORD = 'Tr0ub4dor'", "plain words, the key thing", None, "", "\u0001\u0001 a",
+    ]
+    rows = secret_scan.find_candidates(_docs(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["word_no"], r["value"]) for r in rows) == [
+        (0, 1, "Xy7$k2pq"), (1, 4, "correct-horse-battery-staple"), (2, 0, "a1b2c3d4e5f6g7"), (2, 0, "z9y8x7w6v5u4t3"),
+        (3, 2, "hunter"), (3, 4, "https://example.com/page/12"), (4, 2, "Tr0ub4dor"),
+    ]
+    assert next(r["before"] for r in rows if r["doc_id"] == 0) == "login password="
+
+
 def test_secret_filter_separates_held_out_findings(spark):
     # invented findings: hashes after a password mark are secrets, after a commit mark they are not
     h = F.sha2(F.col("id").cast("string"), 256)
