@@ -4,7 +4,9 @@ A logistic classifier over word features gives each document its own
 evidence.  Its expected outcomes are summed by host, and by path within the
 host.  Empirical Bayes then shrinks each site's rate toward its parent's: a
 host with few documents toward the whole corpus, a sparse path toward its
-host.  The site's rate is the prior that the document's evidence updates.
+host.  How strongly is estimated from the sites themselves: little where they
+differ much, a lot where they are alike.  The site's rate is the prior that
+the document's evidence updates.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ USED_FEATURES = 4096
 FIT_ROWS = 20_000
 # Labels, and sites with their rates, are broadcast up to this number of rows.
 BROADCAST_ROWS = 2_000_000
+# Documents that a parent's rate is worth at least and at most, and where a single site or single documents tell nothing.
+LEAST_STRENGTH, MOST_STRENGTH, UNKNOWN_STRENGTH = 1.0, 1e9, 20.0
 
 
 def _features(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -105,8 +109,12 @@ def learn_weights(
     def keep_chosen(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([number[f[chosen[f]]] for f in _features(texts)], pa.list_(pa.int64()))]
 
-    sample = labelled.orderBy(F.xxhash64(id_col), id_col).limit(FIT_ROWS) if n > FIT_ROWS else labelled
-    rows = add_columns(sample, text_col, [("_f", ArrayType(LongType()))], keep_chosen, list(targets)).toPandas()
+    # ids are drawn first, so that no text is sorted; the second limit matters only where ids repeat
+    order = F.xxhash64(id_col), F.col(id_col)
+    drawn = F.broadcast(labelled.select(id_col).distinct().orderBy(*order).limit(FIT_ROWS))
+    sample = labelled.join(drawn, id_col, "left_semi") if n > FIT_ROWS else labelled
+    chosen_rows = add_columns(sample, text_col, [("_f", ArrayType(LongType()))], keep_chosen, [id_col, *targets])
+    rows = chosen_rows.orderBy(*order).limit(FIT_ROWS).toPandas()
     fitted = [fit_logistic(list(rows["_f"]), rows[t].to_numpy() > 0, int(chosen.sum())) for t in targets]
     weights = np.zeros((FEATURES, len(targets)))
     weights[chosen] = np.stack([w[:-1] for w in fitted], axis=1)
@@ -118,6 +126,43 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def site_strengths(rates: DataFrame, keys: Sequence[str], n_targets: int) -> list[float]:
+    """How many documents the parent's rate is worth for sites named by ``keys``, per target.
+
+    That is the variance of outcomes within sites over the variance of the
+    sites' true rates within their parents.  ``rates`` holds _n documents per
+    row, with the sums _p0, _p1, ... of their outcomes and _q0, _q1, ... of the
+    outcomes' squares.  One row of sums reaches the driver.
+    """
+    each = range(n_targets)
+    sums = [F.sum(c).alias(c) for c in ["_n", *[f"_p{i}" for i in each], *[f"_q{i}" for i in each]]]
+    sites = rates.groupBy(*keys).agg(*sums)
+    parents = sites.groupBy(*keys[:-1]).agg(
+        *sums,
+        F.count("*").alias("_sites"),
+        F.sum(F.col("_n").cast("double") * F.col("_n")).alias("_nn"),
+        *[F.sum(F.col(f"_p{i}") * F.col(f"_p{i}") / F.col("_n")).alias(f"_t{i}") for i in each],
+    )
+    row = parents.agg(
+        F.sum("_n").alias("n"),
+        F.sum("_sites").alias("sites"),
+        F.count("*").alias("parents"),
+        F.sum(F.col("_nn") / F.col("_n")).alias("nn"),
+        *[F.sum(f"_q{i}").alias(f"q{i}") for i in each],
+        *[F.sum(f"_t{i}").alias(f"t{i}") for i in each],
+        *[F.sum(F.col(f"_p{i}") * F.col(f"_p{i}") / F.col("_n")).alias(f"u{i}") for i in each],
+    ).first()
+    if not row["n"] or row["n"] == row["sites"] or row["sites"] == row["parents"]:
+        return [UNKNOWN_STRENGTH] * n_targets
+    out = []
+    for i in each:
+        within = (row[f"q{i}"] - row[f"t{i}"]) / (row["n"] - row["sites"])
+        between = row[f"t{i}"] - row[f"u{i}"] - (row["sites"] - row["parents"]) * within
+        between /= row["n"] - row["nn"]
+        out.append(min(max(within / between, LEAST_STRENGTH), MOST_STRENGTH) if between > 0 else MOST_STRENGTH)
+    return out
+
+
 def score_documents(
     docs: DataFrame,
     labels: DataFrame,
@@ -125,15 +170,16 @@ def score_documents(
     site_levels: Sequence[str] = ("source", "lang"),
     id_col: str = "doc_id",
     text_col: str = "text",
-    site_strength: float = 20.0,
+    site_strength: float | None = None,
 ) -> DataFrame:
     """One row per document: id_col and <target>_probability for each target.
 
     ``labels`` holds id_col and a 0/1 column per target; rows with a null are
     ignored, and without labels every probability is one half.  ``site_levels``
     are columns of ``docs`` from host to path; a null is a site of its own.
-    ``site_strength`` is how many documents a parent's rate is worth.  A null
-    or empty text gives no evidence, so its site decides.
+    ``site_strength`` is how many documents a parent's rate is worth; without
+    it, each level's is estimated.  A null or empty text gives no evidence, so
+    its site decides.
     """
     spark = docs.sparkSession
     weights, intercepts, base = learn_weights(docs, labels, targets, id_col, text_col)
@@ -153,9 +199,17 @@ def score_documents(
     ]
     scored = cut_lineage(scored.withColumns({f"_p{i}": c for i, c in enumerate(chance)}))
 
-    rates = scored.groupBy(*sites).agg(F.count("*").alias("_n"), *[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(len(targets))])
-    for level in range(1, len(sites) + 1):
-        keys = sites[:level]
+    rates = scored.groupBy(*sites).agg(
+        F.count("*").alias("_n"),
+        *[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(len(targets))],
+        *[F.sum(F.col(f"_p{i}") * F.col(f"_p{i}")).alias(f"_q{i}") for i in range(len(targets))],
+    )
+    rates = cut_lineage(rates)
+    levels = [sites[:level] for level in range(1, len(sites) + 1)]
+    strengths = [
+        site_strengths(rates, keys, len(targets)) if site_strength is None else [site_strength] * len(targets) for keys in levels
+    ]
+    for level, keys in enumerate(levels, 1):
         sums = rates.groupBy(*keys).agg(F.sum("_n").alias("n"), *[F.sum(f"_p{i}").alias(f"p{i}") for i in range(len(targets))])
         sums = sums.select(*[F.col(k).alias(f"k{k}") for k in keys], *[F.col(c).alias(f"{c}_{level}") for c in sums.columns[level:]])
         same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"k{k}")) for k in keys])
@@ -164,7 +218,8 @@ def score_documents(
     for i, base_rate in enumerate(base):
         rate = F.lit(base_rate)
         for level in range(1, len(sites) + 1):
-            rate = (F.col(f"p{i}_{level}") + site_strength * rate) / (F.col(f"n_{level}") + site_strength)
+            strength = strengths[level - 1][i]
+            rate = (F.col(f"p{i}_{level}") + strength * rate) / (F.col(f"n_{level}") + strength)
         shrunk.append(_logit(rate).alias(f"_r{i}"))
     priors = rates.select(*[F.col(s).alias(f"k{s}") for s in sites], *shrunk)
     same = reduce(lambda a, b: a & b, [F.col(s).eqNullSafe(F.col(f"k{s}")) for s in sites])

@@ -294,6 +294,28 @@ def test_secret_filter_separates_held_out_findings(spark):
     assert {r["doc_id"] for r in found} == set(range(301, 400, 2))
 
 
+def test_the_strength_of_site_priors_is_estimated(spark):
+    # hosts' rates vary by a beta distribution worth 10 documents; paths within a host do not differ
+    rng = np.random.default_rng(7)
+    rows = []
+    for host, rate in enumerate(rng.beta(3, 7, 600)):
+        for path in range(2):
+            good = int(rng.binomial(40, rate))
+            rows.append((host, path, 40, float(good), float(good)))
+    rates = spark.createDataFrame(rows, "host int, path int, _n long, _p0 double, _q0 double")
+    assert site_quality.site_strengths(rates, ["host"], 1)[0] == pytest.approx(10, rel=0.2)
+    assert site_quality.site_strengths(rates, ["host", "path"], 1)[0] > 100
+    assert site_quality.site_strengths(rates.where("host = 0"), ["host"], 1) == [site_quality.UNKNOWN_STRENGTH]
+
+
+def test_sites_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, None, None), (2, "", "x")], "doc_id long, text string, host string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    scored = site_quality.score_documents(docs, labels, ["quality"], ["host"])
+    assert [r["quality_probability"] for r in scored.collect()] == pytest.approx([0.5] * 3)
+    assert site_quality.score_documents(docs.limit(0), labels, ["quality"], ["host"]).isEmpty()
+
+
 def test_quality_classifier_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
