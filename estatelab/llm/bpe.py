@@ -248,21 +248,33 @@ def encoder_of(content: str) -> Encoder:
     return Encoder(automaton_of(content))
 
 
-def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
+def encode_texts(
+    df: DataFrame,
+    tokenizer_file: str,
+    text_col: str = "text",
+    out_col: str = "token_ids",
+    decoded_col: str | None = None,
+) -> DataFrame:
     """Add the tokens of each whole text, packed as little-endian unsigned 32-bit integers.
 
     ``tokenizer_file`` is a byte-level BPE file of the tokenizers library,
     readable where this is called.  Strings of its special tokens become
     those tokens.  A null or empty text has no tokens (an empty value); an
     existing column ``out_col`` is replaced, all others are kept.
+
+    ``decoded_col`` adds the text that the tokens decode to.  The worker that
+    encoded it does so, so that only one worker per task holds an automaton.
     """
     content = df.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
 
     def make(texts: pa.Array) -> list[pa.Array]:
-        encode = encoder_of(content.value).encode
-        return [pa.array([encode(t) for t in texts.to_pylist()], pa.binary())]
+        encoder = encoder_of(content.value)
+        packed = [encoder.encode(t) for t in texts.to_pylist()]
+        made = [pa.array(packed, pa.binary())]
+        return made if decoded_col is None else [*made, pa.array([encoder.decode(t) for t in packed], pa.string())]
 
-    return add_columns(df, text_col, [(out_col, BinaryType())], make)
+    new = [(out_col, BinaryType())] + [(decoded_col, StringType())] * (decoded_col is not None)
+    return add_columns(df, text_col, new, make)
 
 
 def decode_tokens(

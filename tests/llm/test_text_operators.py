@@ -54,11 +54,12 @@ def test_bpe_equals_the_library_and_round_trips(spark):
     texts = [None, "", "Hello world's  end\n\n x", "<|endoftext|>a<|endoftext", "日本 é́ 🙂\x85", "a" * 3000, "12,5 %\t"]
     path = _tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    rows = bpe.decode_tokens(bpe.encode_texts(_docs(spark, texts), path), path).orderBy("doc_id").collect()
+    encoded = bpe.encode_texts(_docs(spark, texts), path, decoded_col="at_once")
+    rows = bpe.decode_tokens(encoded, path).orderBy("doc_id").collect()
     for text, row in zip(texts, rows, strict=True):
         expected = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == expected
-        assert row["decoded_text"] == (text or "") and row["text_id"] == f"x{row['doc_id']}"
+        assert row["decoded_text"] == row["at_once"] == (text or "") and row["text_id"] == f"x{row['doc_id']}"
 
 
 def test_token_counts_are_cached_and_exact(spark, scratch):
