@@ -45,8 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their tokens, and whether decoding gives the text back."""
     path = queries.tokenizer_file("byte_bpe_50k.json")
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, path), path)
-    return decoded.select(
+    encoded = bpe.encode_texts(docs, path, decoded_col="decoded_text")
+    return encoded.select(
         *docs.columns,
         "token_ids",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
