@@ -18,10 +18,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -285,6 +285,11 @@ class RankEncoderModel(Model, _Stage):
         return df.withColumns(coded) if coded else df
 
 
+def unseen_ranks(ranks: dict[str, dict[str, int]], rare: str) -> dict[str, float]:
+    """Per column, the rank of the rare label, or the middle rank where no level was rare."""
+    return {c: r.get(rare, (len(r) - 1) / 2 if r else 0) for c, r in ranks.items()}
+
+
 class RankEncoder(Estimator, _Stage):
     """Ranks the levels of each column by mean target, lowest first, from 0.
 
@@ -313,9 +318,48 @@ class RankEncoder(Estimator, _Stage):
         ranks: dict[str, dict[str, int]] = {c: {} for c in cols}
         for r in rows:
             ranks[r["feature"]][r["value"]] = r["rank"]
-        rare = self.getOrDefault(self.rareLabel)
-        unseen = {c: ranks[c].get(rare, (len(ranks[c]) - 1) / 2 if ranks[c] else 0) for c in cols}
-        return RankEncoderModel(inputCols=cols, ranks=ranks, unseen=unseen)
+        return RankEncoderModel(inputCols=cols, ranks=ranks, unseen=unseen_ranks(ranks, self.getOrDefault(self.rareLabel)))
+
+
+class RareRankEncoder(Estimator, _Stage):
+    """``RareGrouper`` followed by ``RankEncoder``, both fitted from one aggregation.
+
+    The target sums of rare levels add up to those of their common label, so
+    the ranks need no second look at the rows.  At most 1 / ``minShare``
+    levels per column are left to be ranked.
+    """
+
+    targetCol = _param("targetCol", "target whose presence counts and whose mean orders the levels", TypeConverters.toString)
+    minShare = _param("minShare", "share a level must exceed to be kept", TypeConverters.toFloat)
+    digits = _param("digits", "decimals the means are rounded to", TypeConverters.toInt)
+    label = _param("label", "label of grouped levels", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, targetCol=None, minShare=None, digits=None, label=None):
+        super().__init__()
+        self._init(self._input_kwargs, targetCol="SalePrice", minShare=0.01, digits=10, label="Rare_var")
+
+    def _fit(self, df: DataFrame) -> PipelineModel:
+        cols, label = self.present(df), self.getOrDefault(self.label)
+        stats = level_target_stats(df, cols, self.getOrDefault(self.targetCol))
+        totals = stats.groupBy("feature").agg(F.sum("n_rows").alias("_total"))
+        frequent = F.col("value").isNotNull() & (F.col("n_target") / F.col("_total") > self.getOrDefault(self.minShare))
+        levels = (
+            stats.join(totals, "feature")
+            .withColumn("frequent", frequent)
+            .groupBy("feature", F.when(F.col("frequent"), F.col("value")).otherwise(label).alias("value"))
+            .agg(F.max("frequent").alias("frequent"), F.try_divide(F.sum("sum_target"), F.sum("n_target")).alias("mean"))
+        )
+        order = [F.round("mean", self.getOrDefault(self.digits)).asc_nulls_last(), F.col("value").asc()]
+        place = F.row_number().over(Window.partitionBy("feature").orderBy(*order))
+        kept: dict[str, list[str]] = {c: [] for c in cols}
+        ranks: dict[str, dict[str, int]] = {c: {} for c in cols}
+        for r in levels.withColumn("place", place).collect():
+            ranks[r["feature"]][r["value"]] = r["place"] - 1
+            if r["frequent"]:
+                kept[r["feature"]].append(r["value"])
+        grouper = RareGrouperModel(inputCols=cols, kept={c: sorted(v) for c, v in kept.items()}, label=label)
+        return PipelineModel([grouper, RankEncoderModel(inputCols=cols, ranks=ranks, unseen=unseen_ranks(ranks, label))])
 
 
 class RangeScalerModel(Model, _Stage):

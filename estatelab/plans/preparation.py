@@ -159,8 +159,7 @@ def preparation_pipeline(df: DataFrame) -> Pipeline:
             P.MedianImputer(inputCols=numbers, minMissing=0, positiveCols=[c for c in LOG_COLUMNS if c != SALE_TARGET]),
             P.YearsToAge(inputCols=AGE_COLUMNS, anchorCol=SALE_YEAR),
             P.LogTransformer(inputCols=LOG_COLUMNS),
-            P.RareGrouper(inputCols=strings, targetCol=SALE_TARGET, minShare=0.01, label="Rare_var"),
-            P.RankEncoder(inputCols=strings, targetCol=SALE_TARGET, digits=10, rareLabel="Rare_var"),
+            P.RareRankEncoder(inputCols=strings, targetCol=SALE_TARGET, minShare=0.01, digits=10, label="Rare_var"),
             P.RangeScaler(excludeCols=[SALE_KEY, SALE_TARGET]),
             P.ColumnOrder(inputCols=features, leadCols=[SALE_KEY, SALE_TARGET], flagSuffix="NaN", keepCols=[GROUP_KEY]),
         ]

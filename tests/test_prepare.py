@@ -39,6 +39,21 @@ def test_rank_encoder_orders_by_mean_then_value(spark):
     assert model.transform(unseen).first()["k"] == 1
 
 
+def test_rare_levels_and_ranks_from_one_aggregation(spark):
+    rows = [("a", "x", 5.0)] * 60 + [("b", None, 1.0)] * 60 + [("c", "Rare_var", 5.0)] * 60
+    rows += [("d", "y", 9.0), (None, "z", 0.5), ("e", "x", None), ("Rare_var", "x", 2.0)]
+    df = spark.createDataFrame(rows, "k string, m string, y double")
+    both = P.RareRankEncoder(inputCols=["k", "m"], targetCol="y").fit(df)
+    grouper = P.RareGrouper(inputCols=["k", "m"], targetCol="y").fit(df)
+    encoder = P.RankEncoder(inputCols=["k", "m"], targetCol="y").fit(grouper.transform(df))
+    assert both.stages[0].getOrDefault("kept") == grouper.getOrDefault("kept")
+    assert both.stages[1].getOrDefault("ranks") == encoder.getOrDefault("ranks") == {
+        "k": {"b": 0, "Rare_var": 1, "a": 2, "c": 3}, "m": {"Rare_var": 0, "x": 1},
+    }
+    assert both.stages[1].getOrDefault("unseen") == encoder.getOrDefault("unseen")
+    assert both.transform(df).collect() == encoder.transform(grouper.transform(df)).collect()
+
+
 def test_range_scaler(spark):
     df = spark.createDataFrame([(1, 7, None), (2, 7, 1.0), (3, 7, 2.0), (10, 7, 3.0)], "x int, c int, n double")
     out = P.RangeScaler(inputCols=["x", "c", "n"]).fit(df).transform(df).collect()
