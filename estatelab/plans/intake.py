@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estatelab.operators.columns import level_counts, per_column
 from estatelab.operators.joins import checked_broadcast
 from estatelab.operators.text import word_count
-from estatelab.session import new_output_dir
+from estatelab.session import cut_lineage, many_columns, new_output_dir
 from estatelab.sources import lines as L
 from estatelab.sources.csv_tables import column_types, read_csv_tables, typed
 
@@ -67,6 +67,11 @@ def typed_csv_intake(spark: SparkSession, paths: Sequence[str], out: str | None
     distinct value.
     """
     out = out or new_output_dir(spark, "csv_intake")
+    with many_columns(spark):
+        return cut_lineage(_typed_intake(spark, paths, out))
+
+
+def _typed_intake(spark: SparkSession, paths: Sequence[str], out: str) -> DataFrame:
     text = read_csv_tables(spark, paths)
     types = column_types(text)
     typed(text, types).write.mode("overwrite").parquet(out)
