@@ -233,6 +233,17 @@ def test_a_shared_passage_is_found_where_it_lies(spark):
     ]
 
 
+def test_a_passage_with_a_common_sentence_is_found_behind_other_holders_of_the_sentence(spark):
+    rng = np.random.default_rng(8)
+    sentence, n = _random_text(rng, 40), 12
+    passages_held = [f"{_random_text(rng, 5)} {sentence} {_random_text(rng, 5)}" for _ in range(n)]
+    holders = [f"{_random_text(rng, 60)} {sentence} {_random_text(rng, 60)}" for _ in range(20)]
+    texts = [f"{_random_text(rng, 30)} {p} {_random_text(rng, 30)}" for p in passages_held]
+    texts += holders + [f"{_random_text(rng, 20)} {p} {_random_text(rng, 40)}" for p in passages_held]
+    found = {(r["doc_id"], r["source_doc_id"]) for r in passages.repeated_passages(_docs(spark, texts)).collect()}
+    assert {(n + 20 + i, i) for i in range(n)} <= found
+
+
 def test_moved_and_changed_passages_are_found_apart():
     rng = np.random.default_rng(5)
     one, two, between = (_random_text(rng, n).split() for n in (60, 60, 300))
