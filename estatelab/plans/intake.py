typed_csv_intake: judge each field once and count missing ones in that pass

Symptom: the CSV intake spent most of its time finding column types and read the written table twice, once only to count missing values.
Evidence: over 1.65 million CSV rows, the stage that finds types took 174 s of task time, because every field was matched against all types in turn; 9,900,014 rows were read in all.
Fix: each field gets the narrowest form it fits, tried in order, and a column's type follows from the forms that occur in it; missing fields are counted in the same pass.
Effect: at 1 GB of input CPU 4756 -> 2276 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 16.69 -> 16.06 GB, longest task 107 -> 32 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 23524 -> 10650 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 100.47 -> 96.70 GB, longest task 108 -> 55 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 3870 -> 2308 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 16.69 -> 16.06 GB, longest task 83 -> 33 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelab.operators.columns import level_counts, per_column
+from estatelab.operators.columns import level_counts
 from estatelab.operators.joins import checked_broadcast
 from estatelab.operators.text import word_count
 from estatelab.session import cut_lineage, many_columns, new_output_dir
@@ -73,16 +73,16 @@ def typed_csv_intake(spark: SparkSession, paths: Sequence[str], out: str | None
 
 def _typed_intake(spark: SparkSession, paths: Sequence[str], out: str) -> DataFrame:
     text = read_csv_tables(spark, paths)
-    types = column_types(text)
+    types, missing = column_types(text)
     typed(text, types).write.mode("overwrite").parquet(out)
     table = spark.read.parquet(out)
-    missing = per_column(table, table.columns, n_missing=lambda c: F.count_if(F.col(c).isNull()))
     # whole numbers keep every digit when values are compared
     exact = table.select(*[F.unix_micros(c).alias(c) if types[c] == "timestamp" else c for c in table.columns])
-    kinds = F.create_map(*[F.lit(x) for pair in types.items() for x in pair])
-    return missing.join(level_counts(exact, exact.columns), "feature", "left").select(
+    columns = [(c, types[c], missing[c]) for c in table.columns]
+    found = spark.createDataFrame(columns, "feature string, type string, n_missing long")
+    return found.join(level_counts(exact, exact.columns), "feature", "left").select(
         F.col("feature").alias("column_name"),
-        kinds[F.col("feature")].alias("type"),
+        "type",
         "n_missing",
         (F.coalesce("n_levels", F.lit(0)) - (F.col("n_missing") > 0).cast("long")).alias("n_distinct"),
     )

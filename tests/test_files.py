@@ -57,6 +57,23 @@ def test_types_come_from_all_values(spark, scratch):
     assert {r["whole"] for r in typed.collect()} == {2**53 + 1, -(2**63), 7, None}
 
 
+def test_missing_fields_are_counted_with_the_types(spark, scratch):
+    # made-up fields, some of them missing in each way a field can be
+    path = _file(scratch, "mixed.csv", 'a,b,c,d\n1,2024-02-29T10:00:00Z,,NA\n2.5,7,NA,\n"",x,3,NA\n')
+    types, missing = csv_tables.column_types(csv_tables.read_csv_text(spark, path))
+    assert types == {"a": "double", "b": "text", "c": "integer", "d": "double"}
+    assert missing == {"a": 1, "b": 0, "c": 2, "d": 3}
+    # only the distinct values still need the written table
+    plan = intake._typed_intake(spark, [path], scratch + "/typed")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
+def test_a_table_without_rows_has_columns_without_values(spark, scratch):
+    path = _file(scratch, "header.csv", "a,b\n")
+    found = intake.typed_csv_intake(spark, [path], scratch + "/typed").collect()
+    assert {tuple(r) for r in found} == {("a", "double", 0, 0), ("b", "double", 0, 0)}
+
+
 def test_only_files_with_broken_fields_are_read_whole(spark, scratch):
     # made-up tables; only the second file has a line break inside a field
     many = "".join(f'{i},"said ""{i}"", then left"\n' for i in range(60_000))
