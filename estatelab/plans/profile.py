target_median_by_missingness: remove copies once, from marks of missing values

Symptom: comparing prices with and without a missing value shuffled about twenty times the size of the sales table.
Evidence: over 1.5 million rows, copies were removed from whole rows again for each of four passes, 260 MB each time, though only the price and the places of missing values are used.
Fix: columns that miss fewer than two values are left out first; the others are reduced to marks before copies are removed, and the result is stored for the later passes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2331 -> 864 s, shuffle 10.39 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.99 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 20137 -> 3440 s, shuffle 56.88 -> 3.10 GB, spill 50.42 -> 0.00 GB, read 9.32 -> 6.02 GB, longest task 318 -> 88 s, peak JVM execution memory of a task 1174 -> 470 MB; with hot keys, at 1 GB of input CPU 2890 -> 752 s, shuffle 10.35 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.99 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -112,8 +112,22 @@ def house_profile_report(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def target_median_by_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, clean = _sales(spark, data_dir, _profiled)
-    return targets.median_by_missingness(clean, clean.columns, SALE_TARGET, min_missing=2)
+    """Median price where a column is missing and where it is not, for columns with 2 or more missing values.
+
+    Copies are removed from marks of what is present, not from the values
+    themselves, and only once: the marks are stored for the passes that follow.
+    """
+    raw, _ = _sales(spark, data_dir)
+    values = normalise_missing(raw).select(_profiled(raw))
+    # a column has no more missing values without copies than with them
+    gaps = [r["feature"] for r in profile.missing_counts(values).where("n_missing > 1").collect()]
+    marks = [F.when(F.col(c).isNotNull(), True).alias(c) for c in gaps if c not in (SALE_KEY, SALE_TARGET)]
+    # rows that share a key but differ in any column stay apart; the hash passes over nulls, so their places are hashed too
+    row = F.xxhash64(*values.columns, *[F.col(c).isNull() for c in values.columns]).alias("_row")
+    marked = values.select(SALE_KEY, SALE_TARGET, *marks, row)
+    out = new_output_dir(spark, "missing_marks")
+    clean_sales(marked).drop("_row").write.parquet(out)
+    return targets.median_by_missingness(spark.read.parquet(out), gaps or [SALE_TARGET], SALE_TARGET, min_missing=2)
 
 
 def target_median_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from estatelab.operators import profile, targets
 from estatelab.operators.columns import level_counts, numeric_roles
+from estatelab.plans import profile as jobs
 
 
 @pytest.fixture()
@@ -57,6 +58,27 @@ def test_median_by_missingness(spark):
     assert rows == {True: (2, 2.5), False: (2, 5.5)}
 
 
+def test_medians_by_missingness_of_odd_sales(spark, scratch):
+    # made-up sales: a copy, rows that share a key or have none but differ, NaN, a lone null, a column without gaps
+    nan = float("nan")
+    rows = [(1, 5.0, "a", 0, 10), (1, 5.0, "a", 0, 10), (2, nan, None, 0, 20), (2, nan, None, 1, 20), (2, None, "b", 1, 70),
+            (None, None, "c", 0, 30), (None, None, "c", 1, 30), (None, None, "c", 1, 30), (4, 1.0, "d", 0, None), (5, 2.0, "e", 0, 90)]
+    schema = "Id long, size double, kind string, full int, SalePrice long"
+    sales = spark.createDataFrame(rows, schema)
+    sales.write.parquet(scratch + "/some/house_sales.parquet")
+    found = jobs.target_median_by_missingness(spark, scratch + "/some")
+    assert {tuple(r) for r in found.collect()} == {
+        ("Id", True, 2, 30.0), ("Id", False, 6, 20.0), ("size", True, 5, 30.0), ("size", False, 3, 50.0),
+        ("kind", True, 2, 20.0), ("kind", False, 6, 30.0),
+    }
+    # values of columns without gaps are not carried along
+    assert "full" not in found._jdf.queryExecution().optimizedPlan().toString()
+    sales.where("Id in (1, 5)").write.parquet(scratch + "/whole/house_sales.parquet")
+    assert jobs.target_median_by_missingness(spark, scratch + "/whole").collect() == []
+    sales.limit(0).write.parquet(scratch + "/none/house_sales.parquet")
+    assert jobs.target_median_by_missingness(spark, scratch + "/none").collect() == []
+
+
 def test_preview_takes_smallest_distinct_keys(spark):
     rows = [(k, float("nan") if k == 3 else 1.0) for k in [9, 3, 3, 1, 7, 2, 2, 8]]
     df = spark.createDataFrame(rows, "Id long, x double")
