@@ -31,6 +31,27 @@ def test_medians_of_any_doubles(spark):
     assert exact_medians(odd, odd.columns) == {"x": None, "y": 0.0, "z": math.inf}
 
 
+def test_medians_read_only_columns_that_are_not_settled(spark, monkeypatch):
+    passes = []
+    map_in_arrow = type(spark.range(1)).mapInArrow
+
+    def noted(df, *args, **options):
+        passes.append(df.columns)
+        return map_in_arrow(df, *args, **options)
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", noted)
+    rows = [(2.0, -1500.0 - i, i / 7 + 1e6, None) for i in range(1000)] + [(None, None, math.nan, None)]
+    df = spark.createDataFrame(rows, "same double, whole double, fraction double, none double").repartition(3)
+    middle = 500 / 7 + 1e6
+    assert exact_medians(df, df.columns) == {"same": 2.0, "whole": -1999.5, "fraction": middle, "none": None}
+    assert passes == [["c0", "c1", "c2", "c3"], ["c1", "c2"], ["c2"]]
+    passes.clear()
+    assert exact_medians(df, ["same", "whole"]) == {"same": 2.0, "whole": -1999.5}
+    assert len(passes) == 2
+    assert exact_medians(df.limit(0), ["same", "none"]) == {"same": None, "none": None}
+    assert exact_medians(df, []) == {}
+
+
 def test_equal_tables_are_compared_without_a_join(spark):
     ours = spark.range(2000).select(F.col("id").alias("_key"), (F.col("id") / 7).alias("x"), F.when(F.col("id") % 3 > 0, "a").alias("s"))
     assert csv_tables.changed_values(ours, ours, ["x", "s"]) == {"x": 0, "s": 0}
